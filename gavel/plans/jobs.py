@@ -394,3 +394,93 @@ def sold_share_by_position(spark, data_dir):
 
 def approx_price_quantiles(spark, data_dir):
     return reports.approx_price_quantiles(_t(spark, data_dir, "ledger"))
+
+
+# ---- streams -----------------------------------------------------------------
+# Each stream job follows the log (or bids) files matching
+# ``{data_dir}/<table>*.parquet`` until everything present has been
+# processed, then returns the state the stream maintains.
+
+
+def _stream_paths(spark, label: str) -> tuple[TableStore, str]:
+    store = TableStore.fresh(spark, label)
+    return store, f"{store.root}/_checkpoint"
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def run_ledger_stream(spark, data_dir, store: TableStore | None = None, checkpoint: str | None = None):
+    from gavel.streaming.ledger_stream import start_ledger_stream
+    from gavel.streaming.sources import command_stream
+
+    if store is None:
+        store, checkpoint = _stream_paths(spark, "ledger-stream")
+    query = start_ledger_stream(
+        _t(spark, data_dir, "ledger"),
+        _t(spark, data_dir, "budgets"),
+        command_stream(spark, f"{data_dir}/commands*.parquet"),
+        store,
+        checkpoint,
+    )
+    _await(query)
+    return store
+
+
+def stream_ledger(spark, data_dir):
+    """Ledger kept current by the action-log stream."""
+    return _state(run_ledger_stream(spark, data_dir).read("ledger"))
+
+
+def stream_team_summary(spark, data_dir):
+    """Team spending summary refreshed after every batch of the action-log stream."""
+    return run_ledger_stream(spark, data_dir).read("team_summary")
+
+
+def stream_bid_checks(spark, data_dir):
+    """Bids checked as they stream in against the fixed ledger and budgets."""
+    from gavel.streaming.check_streams import start_bid_checks
+    from gavel.streaming.sources import bid_stream
+
+    root = new_folder(spark, "bid-checks")
+    query = start_bid_checks(
+        bid_stream(spark, f"{data_dir}/bids*.parquet"),
+        _t(spark, data_dir, "ledger"),
+        _t(spark, data_dir, "budgets"),
+        f"{root}/checked",
+        f"{root}/_checkpoint",
+    )
+    _await(query)
+    return spark.read.parquet(f"{root}/checked").drop("batch")
+
+
+def stream_validate_commands(spark, data_dir):
+    """Bad actions quarantined as the log streams in; returns seq and reason."""
+    from gavel.streaming.check_streams import start_quarantine
+    from gavel.streaming.sources import command_stream
+
+    root = new_folder(spark, "quarantine-stream")
+    query = start_quarantine(
+        command_stream(spark, f"{data_dir}/commands*.parquet"),
+        _t(spark, data_dir, "ledger"),
+        f"{root}/quarantine",
+        f"{root}/_checkpoint",
+    )
+    _await(query)
+    return spark.read.parquet(f"{root}/quarantine").select("seq", "reason")
+
+
+def stream_command_volume(spark, data_dir):
+    """Action counts per ten-minute window and kind, maintained from the log stream."""
+    from gavel.streaming.sources import command_stream
+    from gavel.streaming.volume_stream import VOLUME, start_command_volume
+
+    store, checkpoint = _stream_paths(spark, "command-volume")
+    query = start_command_volume(
+        command_stream(spark, f"{data_dir}/commands*.parquet"), store, checkpoint
+    )
+    _await(query)
+    return store.read(VOLUME)

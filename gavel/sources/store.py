@@ -131,6 +131,24 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def put(self, df: DataFrame, table: str, version: int) -> DataFrame:
+        """Write ``df`` as snapshot ``version`` exactly once.
+
+        If that snapshot already committed (a retried stream batch), the
+        write is skipped; a partial folder from a failed attempt is replaced.
+        """
+        path = f"{self._table_dir(table)}/v{version}"
+        if not self._fs.exists(f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def read_version_before(self, table: str, version: int) -> DataFrame:
+        """The newest committed snapshot older than ``version``."""
+        older = [v for v in self._committed(table) if v < version]
+        if not older:
+            raise FileNotFoundError(f"table {table!r} has no snapshot before v{version}")
+        return self.spark.read.parquet(f"{self._table_dir(table)}/v{older[-1]}")
+
     def create_if_missing(self, table: str, schema: StructType) -> bool:
         """Create an empty table with this schema; False if it already exists."""
         if self.exists(table):
