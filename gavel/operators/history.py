@@ -270,3 +270,26 @@ def team_spend_timeline(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     return spread.join(numbered, "idx", "inner").select(
         "hour", "team", F.col("expenses").cast("long").alias("expenses")
     )
+
+
+def late_commands(commands: DataFrame) -> DataFrame:
+    """Commands that arrived after some later command, with delay and overtakers.
+
+    ``overtaken_by`` counts distinct commands with a larger seq and an
+    earlier ``received_at`` (an exact dominance count, see
+    ``gavel.operators.dominance``); a command is late exactly when it is
+    positive.
+    """
+    from gavel.operators.dominance import overtake_counts
+
+    distinct = commands.select("seq", "player_id", "issued_at", "received_at").dropDuplicates(["seq"])
+    micros = F.unix_micros(F.col("received_at"))
+    counts = overtake_counts(
+        distinct.withColumn("_recv", micros), "seq", "_recv", "seq", "overtaken_by"
+    ).where(F.col("overtaken_by") > 0)
+    delay = F.floor(
+        (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("issued_at"))) / F.lit(1_000_000)
+    ).cast("long")
+    return distinct.join(counts, "seq").select(
+        "seq", "player_id", delay.alias("delay_seconds"), "overtaken_by"
+    )

@@ -484,3 +484,7 @@ def stream_command_volume(spark, data_dir):
     )
     _await(query)
     return store.read(VOLUME)
+
+
+def late_commands(spark, data_dir):
+    return history.late_commands(_t(spark, data_dir, "commands"))
