@@ -488,3 +488,9 @@ def stream_command_volume(spark, data_dir):
 
 def late_commands(spark, data_dir):
     return history.late_commands(_t(spark, data_dir, "commands"))
+
+
+def sale_price_model(spark, data_dir):
+    from gavel.operators.pricing import sale_price_model as fit_and_predict
+
+    return fit_and_predict(_t(spark, data_dir, "ledger"))

@@ -1,0 +1,64 @@
+"""Sequential bid settlement equals a plain in-order loop over the same tables."""
+
+import duckdb
+import pandas as pd
+
+from gavel.functions.scoring import DEFAULT_WEIGHTS
+from gavel.operators.settlement import settle_sequentially
+from gavel.sources.store import TableStore
+from tests.conftest import data_root
+
+
+def _points(row):
+    raw = sum(w.get(row[c], 0) if isinstance(row[c], str) else 0 for c, w in DEFAULT_WEIGHTS.items())
+    return int(round(raw / 100.0) * 100)
+
+
+def brute_force(data_dir):
+    con = duckdb.connect()
+    bids = con.sql(f"SELECT DISTINCT bid_id, player_id, team, price FROM '{data_dir}/bids.parquet' ORDER BY bid_id").df()
+    ledger = con.sql(f"SELECT * FROM '{data_dir}/ledger.parquet'").df()
+    budgets = con.sql(f"SELECT * FROM '{data_dir}/budgets.parquet'").df()
+    budget = {t: (20000 if pd.isna(b) else int(b)) for t, b in zip(budgets.team, budgets.budget)}
+    owner, price, floor = {}, {}, {}
+    spend = {}
+    for _, r in ledger.iterrows():
+        o = r.owner if isinstance(r.owner, str) else None
+        p = None if pd.isna(r.auction_price) else int(r.auction_price)
+        owner[r.player_id], price[r.player_id], floor[r.player_id] = o, p, _points(r)
+        if o is not None:
+            spend[o] = spend.get(o, 0) + (p or 0)
+    out = {}
+    for r in bids.itertuples(index=False):
+        team = r.team if isinstance(r.team, str) else None
+        bp = None if pd.isna(r.price) else int(r.price)
+        remaining = None if team is None else budget.get(team, 20000) - spend.get(team, 0)
+        ok = (
+            r.player_id in floor and team is not None and bp is not None
+            and floor[r.player_id] <= bp <= remaining
+        )
+        if ok:
+            o, p = owner[r.player_id], price[r.player_id]
+            if o is not None:
+                spend[o] = spend.get(o, 0) - (p or 0)
+            spend[team] = spend.get(team, 0) + bp
+            owner[r.player_id], price[r.player_id] = team, bp
+        out[int(r.bid_id)] = (ok, remaining)
+    return out, owner, price
+
+
+def test_sequential_settlement_matches_loop_across_chunks(spark):
+    data_dir = f"{data_root()}/odd"
+    expected, owner, price = brute_force(data_dir)
+    store = TableStore.fresh(spark, "settle-test")
+    decisions, final = settle_sequentially(
+        spark.read.parquet(f"{data_dir}/bids.parquet"),
+        spark.read.parquet(f"{data_dir}/ledger.parquet"),
+        spark.read.parquet(f"{data_dir}/budgets.parquet"),
+        store,
+        rows_per_chunk=1500,
+    )
+    got = {r.bid_id: (r.accepted, r.remaining_before) for r in decisions.collect()}
+    assert got == expected
+    final_rows = {r.player_id: (r.owner, r.auction_price) for r in final.select("player_id", "owner", "auction_price").collect()}
+    assert final_rows == {k: (owner[k], price[k]) for k in owner}
