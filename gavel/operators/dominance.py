@@ -11,8 +11,8 @@ where G counts rows in cells strictly right of and below p's cell (from the
 small table of cell counts), and the other three are the same count
 restricted to p's x range, p's y range and p's cell, each computed inside
 its group by a vectorised merge-sort count. Every group is one range of
-values, so no group holds more than about sqrt(n) rows when values spread
-evenly, and a hot value of one column cannot pile rows into a single task.
+values, so a group holds a bounded number of rows when values spread evenly,
+and a hot value of one column cannot pile rows into a single task.
 """
 
 from __future__ import annotations
@@ -82,16 +82,20 @@ def _group_counts(df: DataFrame, group: list[str], alias: str) -> DataFrame:
     return df.groupBy(*group).applyInPandas(count, f"_row long, {alias} long")
 
 
-def overtake_counts(df: DataFrame, x: str, y: str, row: str, alias: str) -> DataFrame:
+def overtake_counts(
+    df: DataFrame, x: str, y: str, row: str, alias: str, rows_per_group: int = 250_000
+) -> DataFrame:
     """``row, alias``: for each row, the number of rows with larger ``x`` and smaller ``y``.
 
-    ``x`` and ``y`` are long columns and ``row`` a unique long id.
+    ``x`` and ``y`` are long columns and ``row`` a unique long id. Each x
+    range and each y range holds about ``rows_per_group`` rows when values
+    spread evenly; one pandas call counts a whole range, vectorised.
     """
     pts = df.select(
         F.col(row).alias("_row"), F.col(x).alias("_x"), F.col(y).alias("_y")
     )
-    pts = pts.withColumn("_a", _bucket_expr(pts, "_x", None)).withColumn(
-        "_b", _bucket_expr(pts, "_y", None)
+    pts = pts.withColumn("_a", _bucket_expr(pts, "_x", rows_per_group)).withColumn(
+        "_b", _bucket_expr(pts, "_y", rows_per_group)
     )
     cells = pts.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
 

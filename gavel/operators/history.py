@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.commands import MARK, SELL, UNDO, used_commands
-from gavel.operators.sequence import neighbour_in_sequence, running_sum
+from gavel.operators.sequence import neighbour_in_sequence, order_stats, running_sum
 from gavel.schemas import DEFAULT_BUDGET
 
 _HOUR = 3600
@@ -30,7 +30,11 @@ def dedupe_command_log(commands: DataFrame) -> DataFrame:
 
 
 def _sales_and_undos(commands: DataFrame) -> DataFrame:
-    """Distinct used sells and undos with the owner/price they leave behind."""
+    """Used sells and undos with the owner/price they leave behind.
+
+    Redelivered copies are still present; the sequence operators keep one
+    row per (player, seq) inside their own window.
+    """
     return (
         used_commands(commands)
         .where(F.col("kind").isin(SELL, UNDO))
@@ -38,14 +42,19 @@ def _sales_and_undos(commands: DataFrame) -> DataFrame:
             "seq",
             "player_id",
             "kind",
+            "issued_at",
             F.when(F.col("kind") == SELL, F.col("team")).alias("new_owner"),
             F.when(F.col("kind") == SELL, F.col("price")).otherwise(F.lit(0)).cast("long").alias("new_price"),
             F.when(F.col("kind") == SELL, F.col("price")).alias("price"),
         )
-        .dropDuplicates(["seq"])
     )
 
 
+def _seq_stats(commands: DataFrame):
+    """Shared (lo, hi, n) of the log's seq column for sequence bucketing."""
+    return order_stats(commands.select("seq"), "seq")
+
+
 def player_sale_history(commands: DataFrame) -> DataFrame:
     """Per player: counts of used sells, undos and marks, buying teams, first/last time."""
     used = used_commands(commands).dropDuplicates(["seq"])
@@ -65,7 +74,8 @@ def resales_without_undo(commands: DataFrame) -> DataFrame:
         "seq", "player_id", "kind", F.col("new_owner").alias("team"), "price"
     )
     with_prev = neighbour_in_sequence(
-        events, ["player_id"], "seq", ["kind", "team"], "prev", direction="previous"
+        events, ["player_id"], "seq", ["kind", "team"], "prev", direction="previous",
+        stats=_seq_stats(commands),
     )
     return with_prev.where(
         (F.col("kind") == SELL) & (F.col("prev.kind") == SELL)
@@ -85,7 +95,8 @@ def undo_rate_by_team(commands: DataFrame) -> DataFrame:
         "seq", "player_id", "kind", F.col("new_owner").alias("team")
     )
     with_next = neighbour_in_sequence(
-        events, ["player_id"], "seq", ["kind"], "next", direction="next"
+        events, ["player_id"], "seq", ["kind"], "next", direction="next",
+        stats=_seq_stats(commands),
     )
     sells = with_next.where(F.col("kind") == SELL)
     return (
@@ -104,7 +115,8 @@ def ownership_changes(ledger: DataFrame, commands: DataFrame) -> DataFrame:
         ledger.select("player_id"), "player_id", "left_semi"
     )
     with_prev = neighbour_in_sequence(
-        events, ["player_id"], "seq", ["new_owner"], "prev", direction="previous"
+        events, ["player_id"], "seq", ["new_owner"], "prev", direction="previous",
+        stats=_seq_stats(commands),
     )
     start = ledger.select("player_id", F.col("owner").alias("_start_owner"))
     out = with_prev.join(start, "player_id", "left").select(
@@ -130,13 +142,9 @@ def _spend_deltas(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     events = _sales_and_undos(commands).join(
         ledger.select("player_id"), "player_id", "left_semi"
     )
-    events = events.join(
-        used_commands(commands).select("seq", "issued_at").dropDuplicates(["seq"]),
-        "seq",
-        "left",
-    )
     with_prev = neighbour_in_sequence(
-        events, ["player_id"], "seq", ["new_owner", "new_price"], "prev", direction="previous"
+        events, ["player_id"], "seq", ["new_owner", "new_price"], "prev", direction="previous",
+        stats=_seq_stats(commands),
     )
     start = ledger.select(
         "player_id",
@@ -188,8 +196,8 @@ def budget_breach_events(
     ledger: DataFrame, commands: DataFrame, budgets: DataFrame, default: int = DEFAULT_BUDGET
 ) -> DataFrame:
     """Per team, the first point at which its replayed spend exceeds its budget."""
-    deltas = _spend_deltas(ledger, commands)
-    cum = running_sum(deltas, ["team"], "seq", "spend_delta", "_cum")
+    deltas = _spend_deltas(ledger, commands).checkpoint()
+    cum = running_sum(deltas, ["team"], "seq", "spend_delta", "_cum", stats=_seq_stats(commands))
     start = _start_spend(ledger)
     budget = budgets.select(
         "team", F.coalesce(F.col("budget"), F.lit(default)).cast("long").alias("budget")
@@ -282,7 +290,11 @@ def late_commands(commands: DataFrame) -> DataFrame:
     """
     from gavel.operators.dominance import overtake_counts
 
-    distinct = commands.select("seq", "player_id", "issued_at", "received_at").dropDuplicates(["seq"])
+    distinct = (
+        commands.select("seq", "player_id", "issued_at", "received_at")
+        .dropDuplicates(["seq"])
+        .checkpoint()
+    )
     micros = F.unix_micros(F.col("received_at"))
     counts = overtake_counts(
         distinct.withColumn("_recv", micros), "seq", "_recv", "seq", "overtaken_by"

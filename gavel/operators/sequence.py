@@ -22,20 +22,36 @@ from pyspark.sql import functions as F
 _B = "_bucket"
 
 
-def _bucket_expr(df: DataFrame, order: str, rows_per_bucket: int | None) -> Column:
-    """Bucket of ``order`` (a long column) such that buckets follow the order.
+def order_stats(df: DataFrame, order: str) -> Column:
+    """Lazy (lo, hi, n) of an order column, as a scalar subquery.
 
-    With ``rows_per_bucket`` None the number of buckets is about the square
-    root of the row count, which balances the size of a (key, bucket) group
-    against the number of buckets one key can span.
+    Computing it on the raw table column (a one-column scan) lets several
+    operators of one job share it; identical subqueries are evaluated once.
     """
-    stats = df.agg(
+    return df.agg(
         F.struct(
             F.min(order).alias("lo"),
             F.max(order).alias("hi"),
             F.count(F.lit(1)).alias("n"),
         )
     ).scalar()
+
+
+def _bucket_expr(
+    df: DataFrame,
+    order: str,
+    rows_per_bucket: int | None,
+    stats: Column | None = None,
+) -> Column:
+    """Bucket of ``order`` (a long column) such that buckets follow the order.
+
+    With ``rows_per_bucket`` None the number of buckets is about the square
+    root of the row count, which balances the size of a (key, bucket) group
+    against the number of buckets one key can span. ``stats`` (from
+    ``order_stats``) may come from a cheaper source covering the same values.
+    """
+    if stats is None:
+        stats = order_stats(df, order)
     n = stats["n"].cast("double")
     if rows_per_bucket is None:
         nb = F.ceil(F.sqrt(n))
@@ -74,17 +90,22 @@ def neighbour_in_sequence(
     alias: str,
     direction: str = "previous",
     rows_per_bucket: int | None = None,
+    stats: Column | None = None,
 ) -> DataFrame:
     """Add ``alias``: a struct of ``order`` and ``values`` from the row with the
     same keys and the closest smaller (``previous``) or larger (``next``) order.
 
-    Null when there is none. Rows must be unique per (keys, order).
+    Null when there is none. Rows sharing keys and order are copies: one is
+    kept, inside the same window that finds the neighbours, so removing them
+    costs no extra shuffle.
     """
     keys = list(keys)
     fields = [order, *values]
     payload = F.struct(*[F.col(c) for c in fields])
-    x = df.withColumn(_B, _bucket_expr(df, order, rows_per_bucket))
+    x = df.withColumn(_B, _bucket_expr(df, order, rows_per_bucket, stats))
     w = Window.partitionBy(*keys, _B).orderBy(order)
+    first = F.coalesce(F.lag(order).over(w) != F.col(order), F.lit(True))
+    unique = x.withColumn("_first", first).where(F.col("_first")).drop("_first")
     if direction == "previous":
         inner = F.lag(payload).over(w)
         edge = x.groupBy(*keys, _B).agg(F.max_by(payload, F.col(order)).alias("_edge"))
@@ -97,7 +118,7 @@ def neighbour_in_sequence(
         raise ValueError("direction must be 'previous' or 'next'")
     carried = edge.select(*keys, _B, carry.alias("_carry"))
     return (
-        join_null_safe(x.withColumn("_inner", inner), carried, [*keys, _B], "left")
+        join_null_safe(unique.withColumn("_inner", inner), carried, [*keys, _B], "left")
         .withColumn(alias, F.coalesce(F.col("_inner"), F.col("_carry")))
         .drop("_inner", "_carry", _B)
     )
@@ -110,12 +131,13 @@ def running_sum(
     value: str,
     alias: str,
     rows_per_bucket: int | None = None,
+    stats: Column | None = None,
 ) -> DataFrame:
     """Add ``alias``: sum of ``value`` over rows with the same keys and an
     order up to and including this row's. Rows must be unique per (keys, order).
     """
     keys = list(keys)
-    x = df.withColumn(_B, _bucket_expr(df, order, rows_per_bucket))
+    x = df.withColumn(_B, _bucket_expr(df, order, rows_per_bucket, stats))
     w = (
         Window.partitionBy(*keys, _B)
         .orderBy(order)
