@@ -51,7 +51,7 @@ def _sales_and_undos(commands: DataFrame) -> DataFrame:
 
 
 def _seq_stats(commands: DataFrame):
-    """Shared (lo, hi, n) of the log's seq column for sequence bucketing."""
+    """Shared bucket width of the log's seq column for sequence bucketing."""
     return order_stats(commands.select("seq"), "seq")
 
 

@@ -22,19 +22,22 @@ from pyspark.sql import functions as F
 _B = "_bucket"
 
 
-def order_stats(df: DataFrame, order: str) -> Column:
-    """Lazy (lo, hi, n) of an order column, as a scalar subquery.
+def order_stats(
+    df: DataFrame, order: str, rows_per_bucket: int | None = None
+) -> Column:
+    """Lazy bucket width for an order column, as one scalar subquery.
 
-    Computing it on the raw table column (a one-column scan) lets several
-    operators of one job share it; identical subqueries are evaluated once.
+    The width makes about sqrt(n) buckets (or n / ``rows_per_bucket``) over
+    the column's range. Computing it on the raw table column (a one-column
+    scan) lets several operators of one job share it.
     """
-    return df.agg(
-        F.struct(
-            F.min(order).alias("lo"),
-            F.max(order).alias("hi"),
-            F.count(F.lit(1)).alias("n"),
-        )
-    ).scalar()
+    n = F.count(F.lit(1)).cast("double")
+    nb = F.ceil(F.sqrt(n)) if rows_per_bucket is None else F.ceil(n / F.lit(float(rows_per_bucket)))
+    nb = F.least(F.greatest(nb, F.lit(1)), F.lit(1 << 20)).cast("decimal(20,0)")
+    # Decimal arithmetic: the span of a long column (a hash, say) overflows a long.
+    span = F.max(order).cast("decimal(20,0)") - F.min(order).cast("decimal(20,0)")
+    width = F.coalesce(F.floor(span / nb), F.lit(0)) + F.lit(1)
+    return df.agg(width.cast("decimal(20,0)").alias("width")).scalar()
 
 
 def _bucket_expr(
@@ -50,19 +53,8 @@ def _bucket_expr(
     against the number of buckets one key can span. ``stats`` (from
     ``order_stats``) may come from a cheaper source covering the same values.
     """
-    if stats is None:
-        stats = order_stats(df, order)
-    n = stats["n"].cast("double")
-    if rows_per_bucket is None:
-        nb = F.ceil(F.sqrt(n))
-    else:
-        nb = F.ceil(n / F.lit(float(rows_per_bucket)))
-    nb = F.least(F.greatest(nb, F.lit(1)), F.lit(1 << 20)).cast("decimal(20,0)")
-    # Decimal arithmetic: the span of a long column (a hash, say) overflows a long.
-    lo = stats["lo"].cast("decimal(20,0)")
-    span = stats["hi"].cast("decimal(20,0)") - lo
-    width = F.floor(span / nb) + F.lit(1)
-    return F.floor((F.col(order).cast("decimal(20,0)") - lo) / width).cast("long")
+    width = stats if stats is not None else order_stats(df, order, rows_per_bucket)
+    return F.floor(F.col(order).cast("decimal(20,0)") / width).cast("long")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -97,7 +89,8 @@ def neighbour_in_sequence(
 
     Null when there is none. Rows sharing keys and order are copies: one is
     kept, inside the same window that finds the neighbours, so removing them
-    costs no extra shuffle.
+    costs no extra shuffle. Keys must not be null: the carry across buckets
+    is a plain equi-join, which reuses the window's partitioning.
     """
     keys = list(keys)
     fields = [order, *values]
@@ -106,21 +99,26 @@ def neighbour_in_sequence(
     w = Window.partitionBy(*keys, _B).orderBy(order)
     first = F.coalesce(F.lag(order).over(w) != F.col(order), F.lit(True))
     unique = x.withColumn("_first", first).where(F.col("_first")).drop("_first")
+    across = Window.partitionBy(*keys).orderBy(_B)
     if direction == "previous":
         inner = F.lag(payload).over(w)
-        edge = x.groupBy(*keys, _B).agg(F.max_by(payload, F.col(order)).alias("_edge"))
-        carry = F.lag("_edge").over(Window.partitionBy(*keys).orderBy(_B))
+        edge_flag = F.lead(order).over(w).isNull()
+        carry = F.lag("_edge").over(across)
     elif direction == "next":
         inner = F.lead(payload).over(w)
-        edge = x.groupBy(*keys, _B).agg(F.min_by(payload, F.col(order)).alias("_edge"))
-        carry = F.lead("_edge").over(Window.partitionBy(*keys).orderBy(_B))
+        edge_flag = F.lag(order).over(w).isNull()
+        carry = F.lead("_edge").over(across)
     else:
         raise ValueError("direction must be 'previous' or 'next'")
-    carried = edge.select(*keys, _B, carry.alias("_carry"))
+    # The last (or first) row of each (key, bucket) comes out of the same
+    # window pass; the carry window sees one row per bucket of a key.
+    marked = unique.withColumns({"_inner": inner, "_edge_row": edge_flag})
+    edges = marked.where(F.col("_edge_row")).select(*keys, _B, payload.alias("_edge"))
+    carried = edges.select(*keys, _B, carry.alias("_carry"))
     return (
-        join_null_safe(unique.withColumn("_inner", inner), carried, [*keys, _B], "left")
+        marked.join(carried, [*keys, _B], "left")
         .withColumn(alias, F.coalesce(F.col("_inner"), F.col("_carry")))
-        .drop("_inner", "_carry", _B)
+        .drop("_inner", "_carry", "_edge_row", _B)
     )
 
 
@@ -134,7 +132,8 @@ def running_sum(
     stats: Column | None = None,
 ) -> DataFrame:
     """Add ``alias``: sum of ``value`` over rows with the same keys and an
-    order up to and including this row's. Rows must be unique per (keys, order).
+    order up to and including this row's. Rows must be unique per (keys, order)
+    and keys must not be null.
     """
     keys = list(keys)
     x = df.withColumn(_B, _bucket_expr(df, order, rows_per_bucket, stats))
@@ -151,7 +150,8 @@ def running_sum(
     )
     carried = totals.select(*keys, _B, F.coalesce(before, F.lit(0)).alias("_before"))
     return (
-        join_null_safe(x.withColumn("_within", F.sum(value).over(w)), carried, [*keys, _B], "left")
+        x.withColumn("_within", F.sum(value).over(w))
+        .join(carried, [*keys, _B], "left")
         .withColumn(alias, F.col("_before") + F.col("_within"))
         .drop("_before", "_within", _B)
     )
