@@ -9,11 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gavel.llm.columns import word_count
+from gavel.llm.language import detect_language, train_tagger
 from gavel.llm.mixing import queue_documents
+from gavel.llm.quality import score_quality, train_quality
 from gavel.llm.sharding import interleave_shards
 from gavel.sources.tables import read_table
 
 
+#: A quarter of the documents, by hash of the id, never takes part in training.
+HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+
+
 def mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, with its source's target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -45,3 +51,21 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    tagger = train_tagger(docs.select("doc_id", "text", "lang").where(~HELD_OUT))
+    return detect_language(docs.select("doc_id", "text"), tagger).select(
+        "doc_id", HELD_OUT.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from labels outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    trees = train_quality(docs, read_table(spark, data_dir, "labels").where(~HELD_OUT))
+    return score_quality(docs, trees, "score").select(
+        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

@@ -80,18 +80,21 @@ def queue_documents(
     size, source, part, key, served = free_names(
         docs.columns, "size_", "source_", "part_", "key_", "served_"
     )
-    target, total = free_names([*docs.columns, size, source, part, key, served], "target_", "total_")
+    target, total, tie = free_names(
+        [*docs.columns, size, source, part, key, served], "target_", "total_", "tie_"
+    )
     sized = (
         docs.withColumn(size, word_count(F.col("text")))
         .withColumn(source, source_key(F.col("source")))
         .withColumn(key, F.xxhash64(F.lit(seed), F.col("doc_id")))
+        .withColumn(tie, F.xxhash64("text"))
         .withColumn(part, hash_range(F.col(key)))
     )
     due = source_targets(
         sized.groupBy(F.col("source").alias("source")).agg(F.sum(size).alias("size")),
         weights, budget_share, max_repeats,
     ).select(source_key(F.col("source")).alias(source), F.col("target").alias(target))
-    order = [F.col(key), F.col("doc_id"), F.col(size), F.xxhash64("text")]
+    order = [F.col(key), F.col("doc_id"), F.col(size), F.col(tie)]
     queued = running_total(sized, source, part, order, F.col(size), served).withColumnRenamed(
         f"{served}_total", total
     )
