@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gavel.llm.columns import word_count
+from gavel.llm.decontaminate import find_benchmark_copies
 from gavel.llm.language import detect_language, train_tagger
 from gavel.llm.mixing import queue_documents
 from gavel.llm.quality import score_quality, train_quality
@@ -69,3 +70,9 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, trees, "score").select(
         "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, as written or with other values."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return find_benchmark_copies(docs.select("doc_id", "text"), benchmark)

@@ -158,7 +158,7 @@ class ByteTagger:
 def train_tagger(
     labelled: DataFrame, per_language: int = 400, slice_chars: int = 1000, seed: int = 11
 ) -> ByteTagger | None:
-    """Train on at most ``per_language`` documents of each language.
+    """Train on at most ``per_language`` (50 or more) documents of each language.
 
     ``labelled`` needs doc_id, text and lang. One random slice of up to
     ``slice_chars`` characters of each chosen document reaches the driver. Rows
@@ -167,10 +167,12 @@ def train_tagger(
     text = F.col("text")
     usable = labelled.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    # Each of 50 hash groups gives its part, so that no language meets in one task.
+    group = Window.partitionBy("lang", F.pmod(draw, F.lit(50))).orderBy(draw, "doc_id")
     chosen = (
         usable.select("doc_id", "lang")
-        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id")))
-        .where(F.col("n") <= per_language)
+        .withColumn("n", F.row_number().over(group))
+        .where(F.col("n") <= max(1, per_language // 50))
         .select("doc_id")
         .distinct()
     )
