@@ -14,6 +14,7 @@ from gavel.llm.language import detect_language, train_tagger
 from gavel.llm.mixing import queue_documents
 from gavel.llm.quality import score_quality, train_quality
 from gavel.llm.sharding import interleave_shards
+from gavel.llm.vectors import nearest_vectors, usable_vectors
 from gavel.sources.tables import read_table
 
 
@@ -76,3 +77,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, as written or with other values."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     return find_benchmark_copies(docs.select("doc_id", "text"), benchmark)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    return nearest_vectors(vectors, vectors.where(F.col("id") % 20 == 0))
