@@ -12,6 +12,7 @@ from gavel.llm.columns import word_count
 from gavel.llm.decontaminate import find_benchmark_copies
 from gavel.llm.language import detect_language, train_tagger
 from gavel.llm.mixing import queue_documents
+from gavel.llm.near_duplicates import near_duplicate_classes
 from gavel.llm.quality import score_quality, train_quality
 from gavel.llm.sharding import interleave_shards
 from gavel.llm.vectors import nearest_vectors, usable_vectors
@@ -83,3 +84,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all."""
     vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
     return nearest_vectors(vectors, vectors.where(F.col("id") % 20 == 0))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
