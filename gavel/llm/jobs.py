@@ -14,6 +14,7 @@ from gavel.llm.language import detect_language, train_tagger
 from gavel.llm.mixing import queue_documents
 from gavel.llm.near_duplicates import near_duplicate_classes
 from gavel.llm.quality import score_quality, train_quality
+from gavel.llm.repeated_text import repeated_passages
 from gavel.llm.sharding import interleave_shards
 from gavel.llm.vectors import nearest_vectors, usable_vectors
 from gavel.sources.tables import read_table
@@ -89,3 +90,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier documents, with a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages(docs).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
