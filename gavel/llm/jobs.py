@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gavel.llm.columns import word_count
 from gavel.llm.decontaminate import find_benchmark_copies
 from gavel.llm.language import detect_language, train_tagger
+from gavel.llm.main_text import extract_main_text
 from gavel.llm.mixing import queue_documents
 from gavel.llm.near_duplicates import near_duplicate_classes
 from gavel.llm.quality import score_quality, train_quality
@@ -102,3 +103,11 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars")
+    )
