@@ -65,11 +65,12 @@ def queue_documents(
     budget_share: float = 1.5,
     max_repeats: int = 2,
     seed: int = 17,
+    name: str = "mix",
 ) -> DataFrame:
     """Every document with its place in the mix.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; all its columns stay.
-    Adds a struct ``mix`` of size (words), source_size, target, served (words the
+    Adds a struct ``name``, a name not in use, of size (words), source_size, target, served (words the
     source has sent in its first round, this document included) and copies: how
     often the mix takes the document, 0 to ``max_repeats``.
 
@@ -111,7 +112,7 @@ def queue_documents(
             F.col(target).alias("target"),
             F.col(served).alias("served"),
             copies.alias("copies"),
-        ).alias("mix"),
+        ).alias(name),
     )
 
 
@@ -121,12 +122,14 @@ def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     Settings are those of :func:`queue_documents`. The columns are those of
     ``docs``; rows are sorted by finish time across all partitions.
     """
-    queued = queue_documents(docs, **settings)
-    finish = free_names(queued.columns, "finish_")[0]
-    place = queued["mix"]
+    finish, name = free_names(docs.columns, "finish_", "mix_")
+    queued = queue_documents(docs, name=name, **settings)
+    place = queued[name]
     times = F.transform(
         F.sequence(F.lit(0), place["copies"] - 1),
-        lambda r: (place["served"] + r * place["source_size"]) / place["target"],
+        lambda r: F.coalesce(
+            F.try_divide(place["served"] + r * place["source_size"], place["target"]), F.lit(0.0)
+        ),
     )
     taken = queued.where(place["copies"] > 0).withColumn(finish, F.explode(times))
     return taken.orderBy(finish, "doc_id").select(*docs.columns)

@@ -119,7 +119,7 @@ def _settle(found, ids: np.ndarray, answers: pd.DataFrame):
     return repeated, window, docs[run]
 
 
-def repeated_passages(docs: DataFrame, block_bytes: int = 3 << 20, shard_bytes: int = 32 << 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, block_bytes: int = 2 << 20, shard_bytes: int = 16 << 20) -> DataFrame:
     """What is left of each document without passages of earlier ones.
 
     A byte goes if it lies in a 50-byte string that also starts in a document with a

@@ -160,7 +160,7 @@ def main_region(wrapper: list[Part]) -> str:
     weights: dict[str, int] = {}
     for part in wrapper:
         if part.path and "/-" not in part.path:
-            steps = part.path.split("/")
+            steps = part.path.rstrip("/").split("/")
             for n in range(1, len(steps) + 1):
                 at = "/".join(steps[:n])
                 weights[at] = weights.get(at, 0) + (part.size if part.text is None else 1)
