@@ -32,12 +32,12 @@ def running_total(
     before = Window.partitionBy(group).orderBy(part)
     starts = (
         df.groupBy(group, part)
-        .agg(F.sum(value).alias("_sum"))
+        .agg(F.sum(value).alias(f"{name}_sum"))
         .select(
             group,
             part,
-            (F.sum("_sum").over(before) - F.col("_sum")).alias("_start"),
-            F.sum("_sum").over(Window.partitionBy(group)).alias(f"{name}_total"),
+            (F.sum(f"{name}_sum").over(before) - F.col(f"{name}_sum")).alias(f"{name}_start"),
+            F.sum(f"{name}_sum").over(Window.partitionBy(group)).alias(f"{name}_total"),
         )
     )
     inside = Window.partitionBy(group, part).orderBy(*order).rowsBetween(
@@ -45,6 +45,6 @@ def running_total(
     )
     return (
         df.join(starts, [group, part])
-        .withColumn(name, F.col("_start") + F.sum(value).over(inside))
-        .drop("_start")
+        .withColumn(name, F.col(f"{name}_start") + F.sum(value).over(inside))
+        .drop(f"{name}_start")
     )
