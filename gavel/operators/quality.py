@@ -15,20 +15,15 @@ from gavel.schemas import REGISTRATION_COLUMNS
 KNOWN_STATUSES = ("regular", "prime", "end-auction")
 
 
-def validate_commands(commands: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per distinct failing seq with the first check it fails.
+def failing_commands(commands: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rows of a (streaming or static) log that fail a check, with the first one as ``reason``.
 
-    Checks in order: bad_action, no_player, unknown_player, no_team,
-    no_price, no_status. The ledger is only probed for player_id membership
-    (a left join of the log to the distinct ledger ids).
+    Checks in order: bad_action, no_player, unknown_player, no_team, no_price,
+    no_status. The ledger is only asked which players exist.
     """
     known = ledger.select("player_id").distinct().withColumn("_known", F.lit(True))
     kind = normalized_action()
-    checked = (
-        commands.dropDuplicates(["seq"])
-        .withColumn("_kind", kind)
-        .join(known, "player_id", "left")
-    )
+    checked = commands.withColumn("_kind", kind).join(known, "player_id", "left")
     reason = (
         F.when(~F.coalesce(F.col("_kind").isin(*ACTIONS), F.lit(False)), F.lit("bad_action"))
         .when(F.col("player_id").isNull(), F.lit("no_player"))
@@ -37,7 +32,12 @@ def validate_commands(commands: DataFrame, ledger: DataFrame) -> DataFrame:
         .when((F.col("_kind") == SELL) & F.col("price").isNull(), F.lit("no_price"))
         .when((F.col("_kind") == MARK) & F.col("status").isNull(), F.lit("no_status"))
     )
-    return checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_kind", "_known")
+
+
+def validate_commands(commands: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per distinct failing seq; see :func:`failing_commands`."""
+    return failing_commands(commands.dropDuplicates(["seq"]), ledger)
 
 
 def _melt(df: DataFrame, columns: list[str]) -> DataFrame:

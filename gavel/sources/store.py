@@ -74,6 +74,23 @@ class _Fs:
         self._fs.mkdirs(self._path_cls(path))
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    return _Fs(spark, path).exists(path)
+
+
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Sub-folders of ``root`` whose write has committed, by name."""
+    fs = _Fs(spark, root)
+    return sorted(f"{root}/{n}" for n in fs.list_names(root) if fs.exists(f"{root}/{n}/_SUCCESS"))
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder within the file systems Spark knows."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    a, b = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    jvm.org.apache.hadoop.fs.FileUtil.copy(a.getFileSystem(conf), a, b.getFileSystem(conf), b, False, conf)
+
+
 class TableStore:
     """Named tables under ``root``, each a sequence of immutable snapshots."""
 
@@ -134,14 +151,21 @@ class TableStore:
     def put(self, df: DataFrame, table: str, version: int) -> DataFrame:
         """Write ``df`` as snapshot ``version`` exactly once.
 
-        If that snapshot already committed (a retried stream batch), the
-        write is skipped; a partial folder from a failed attempt is replaced.
+        If that snapshot already committed (a retried stream batch), ``df`` is
+        still read to its end, since a stream must see its batch consumed, but
+        nothing is written; a partial folder from a failed attempt is replaced.
         """
         path = f"{self._table_dir(table)}/v{version}"
-        if not self._fs.exists(f"{path}/_SUCCESS"):
+        if self._fs.exists(f"{path}/_SUCCESS"):
+            df.write.format("noop").mode("overwrite").save()
+        else:
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def exists_before(self, table: str, version: int) -> bool:
+        """Whether the table has a committed snapshot older than ``version``."""
+        return any(v < version for v in self._committed(table))
+
     def read_version_before(self, table: str, version: int) -> DataFrame:
         """The newest committed snapshot older than ``version``."""
         older = [v for v in self._committed(table) if v < version]

@@ -12,42 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from gavel.functions.commands import ACTIONS, MARK, SELL, normalized_action
 from gavel.functions.scoring import points_expr
 from gavel.operators.budgets import team_spend
+from gavel.operators.quality import failing_commands
 from gavel.schemas import DEFAULT_BUDGET
+from gavel.sources.store import finished_folders, new_folder
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+def read_batches(spark: SparkSession, out_dir: str, schema: StructType | str) -> DataFrame:
+    """What finished batches have written; folders of interrupted writes are left out."""
+    finished = finished_folders(spark, out_dir)
+    return spark.read.schema(schema).parquet(*finished) if finished else spark.createDataFrame([], schema)
 
 
 def _append_new_keys(out_dir: str, key: str, columns: list[str]):
     """foreachBatch function appending rows whose ``key`` is not in ``out_dir`` yet."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, folder = batch.sparkSession, f"{out_dir}/batch={batch_id}"
         rows = batch.select(*columns).dropDuplicates([key]).persist()
         try:
-            if _fs_exists(spark, out_dir):
+            earlier = [f for f in finished_folders(spark, out_dir) if f != folder]
+            new = rows
+            if earlier:
                 bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-                if bounds["lo"] is None:
-                    return
-                seen = (
-                    spark.read.parquet(out_dir)
-                    .where(
-                        (F.col("batch") < batch_id)
-                        & F.col(key).between(bounds["lo"], bounds["hi"])
-                    )
-                    .select(key)
-                )
-                rows_new = rows.join(seen, key, "left_anti")
-            else:
-                rows_new = rows
-            rows_new.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+                seen = spark.read.schema(rows.select(key).schema).parquet(*earlier)
+                new = rows.join(seen.where(F.col(key).between(*bounds)), key, "left_anti")
+            new.select(*columns).write.mode("overwrite").parquet(folder)
         finally:
             rows.unpersist()
 
@@ -76,8 +69,15 @@ def bid_lookups(ledger: DataFrame, budgets: DataFrame, default: int = DEFAULT_BU
 def checked_bid_stream(
     bids: DataFrame, ledger: DataFrame, budgets: DataFrame, default: int = DEFAULT_BUDGET
 ) -> DataFrame:
-    """Streaming bids with floor, ceiling and validity, as in the batch check."""
-    floors, ceilings = bid_lookups(ledger, budgets, default)
+    """Streaming bids with floor, ceiling and validity, as in the batch check.
+
+    The ledger is fixed while the stream runs, so what bids are checked against is
+    worked out and written once, not again in every batch.
+    """
+    spark, folder = ledger.sparkSession, new_folder(ledger.sparkSession, "bid-lookups")
+    for name, lookup in zip(("floors", "ceilings"), bid_lookups(ledger, budgets, default)):
+        lookup.write.parquet(f"{folder}/{name}")
+    floors, ceilings = (spark.read.parquet(f"{folder}/{n}") for n in ("floors", "ceilings"))
     joined = bids.join(floors, "player_id", "left").join(ceilings, "team", "left")
     max_price = F.when(
         F.col("team").isNotNull(), F.coalesce(F.col("_ceiling"), F.lit(default).cast("long"))
@@ -90,6 +90,9 @@ def checked_bid_stream(
     return out.withColumn("is_valid", valid)
 
 
+BID_SCHEMA = (
+    "bid_id long, player_id long, team string, price long, min_price long, max_price long, is_valid boolean"
+)
 BID_COLUMNS = ["bid_id", "player_id", "team", "price", "min_price", "max_price", "is_valid"]
 
 
@@ -111,22 +114,6 @@ def start_bid_checks(
     return writer.start()
 
 
-def failing_commands(commands: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Rows of a (streaming or static) log with the first check they fail, if any."""
-    known = ledger.select("player_id").distinct().withColumn("_known", F.lit(True))
-    kind = normalized_action()
-    checked = commands.withColumn("_kind", kind).join(known, "player_id", "left")
-    reason = (
-        F.when(~F.coalesce(F.col("_kind").isin(*ACTIONS), F.lit(False)), F.lit("bad_action"))
-        .when(F.col("player_id").isNull(), F.lit("no_player"))
-        .when(F.col("_known").isNull(), F.lit("unknown_player"))
-        .when((F.col("_kind") == SELL) & F.col("team").isNull(), F.lit("no_team"))
-        .when((F.col("_kind") == SELL) & F.col("price").isNull(), F.lit("no_price"))
-        .when((F.col("_kind") == MARK) & F.col("status").isNull(), F.lit("no_status"))
-    )
-    return checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_kind", "_known")
-
-
 QUARANTINE_COLUMNS = [
     "seq", "action", "player_id", "team", "price", "status", "issued_at", "received_at", "reason",
 ]

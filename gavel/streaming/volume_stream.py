@@ -1,12 +1,10 @@
 """Live counts of actions per ten-minute window of issue time and kind.
 
-Redelivered copies share ``seq`` and ``received_at`` and arrive together, so
-they are removed with ``dropDuplicatesWithinWatermark`` on a watermark over
-``received_at`` (arrival time): the dedupe state only spans the watermark
-delay. Windows are keyed by ``issued_at``; rows issued hours before they
-arrive still land in their own window. The window counts are few (one per
-window and kind over the auction's span) and are upserted into the result
-table after every batch.
+Redelivered copies share ``seq`` and are removed by it, however late they come, so
+the counts hold every action once. The state keeps one key per action of the
+auction; there is no watermark, since nobody knows how late an action may arrive.
+Rows issued hours before they arrive still land in their own window. The window
+counts are few and are upserted into the result table after every batch.
 """
 
 from __future__ import annotations
@@ -32,10 +30,9 @@ def kind_expr():
     return F.when(k.isin(*ACTIONS), k).otherwise(F.lit("other"))
 
 
-def command_volume(commands: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+def command_volume(commands: DataFrame) -> DataFrame:
     """Streaming counts of distinct seqs per (window_start, kind)."""
-    unique = commands.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["seq"])
-    return unique.groupBy(window_start().alias("window_start"), kind_expr().alias("kind")).agg(
+    return commands.dropDuplicates(["seq"]).groupBy(window_start().alias("window_start"), kind_expr().alias("kind")).agg(
         F.count(F.lit(1)).alias("commands")
     )
 
@@ -45,21 +42,23 @@ def start_command_volume(
     store: TableStore,
     checkpoint: str,
     available_now: bool = True,
-    dedupe_delay: str = "1 hour",
 ) -> StreamingQuery:
     keys = ["window_start", "kind"]
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        changed.persist()
         try:
-            current = store.read_version_before(VOLUME, version)
-            merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        except FileNotFoundError:
             merged = changed
-        store.put(merged, VOLUME, version)
+            if store.exists_before(VOLUME, version):
+                current = store.read_version_before(VOLUME, version)
+                merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+            store.put(merged, VOLUME, version)
+        finally:
+            changed.unpersist()
 
     writer = (
-        command_volume(commands, dedupe_delay)
+        command_volume(commands)
         .writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)

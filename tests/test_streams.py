@@ -1,14 +1,18 @@
 """Streams give the batch answer under late rows, copies, stops and restarts."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from gavel.operators import ledger as ledger_ops
 from gavel.operators.budgets import team_summary
-from gavel.sources.store import TableStore
+from gavel.operators.quality import validate_commands
+from gavel.sources.store import TableStore, new_folder
+from gavel.streaming.check_streams import BID_SCHEMA, read_batches, start_bid_checks, start_quarantine
 from gavel.streaming.ledger_stream import start_ledger_stream
-from gavel.streaming.sources import command_stream
+from gavel.streaming.sources import bid_stream, command_stream
+from gavel.streaming.volume_stream import VOLUME, kind_expr, start_command_volume, window_start
 from tests.conftest import data_root
 
 
@@ -51,3 +55,56 @@ def test_ledger_stream_survives_restarts(spark):
     summary = team_summary(expected, budgets)
     assert store.read("team_summary").exceptAll(summary).count() == 0
     assert summary.exceptAll(store.read("team_summary")).count() == 0
+
+
+def test_volume_counts_every_action_however_late(spark):
+    data_dir = f"{data_root()}/odd"
+    src = _split_log(spark, data_dir, 4)
+    store = TableStore.fresh(spark, "volume-batches")
+    start_command_volume(
+        command_stream(spark, f"{src}/part=*/*.parquet", max_files_per_trigger=1), store, f"{store.root}/_checkpoint"
+    ).awaitTermination()
+    commands = spark.read.parquet(f"{data_dir}/commands.parquet").dropDuplicates(["seq"])
+    expected = commands.groupBy(window_start().alias("window_start"), kind_expr().alias("kind")).agg(F.count("*").alias("commands"))
+    got = store.read(VOLUME)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_streams_go_on_after_a_crash_before_the_commit(spark):
+    """A crash after the output is written leaves a batch that is planned but not committed."""
+    data_dir = f"{data_root()}/odd"
+    read = lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")
+    ledger, budgets, src = read("ledger"), read("budgets"), _split_log(spark, data_dir, 2)
+    log = lambda: command_stream(spark, f"{src}/part=*/*.parquet", max_files_per_trigger=1)
+    store = TableStore.fresh(spark, "crash")
+    starts = {
+        "ledger": lambda c: start_ledger_stream(ledger, budgets, log(), store, c),
+        "volume": lambda c: start_command_volume(log(), store, c),
+        "bad": lambda c: start_quarantine(log(), ledger, f"{store.root}/bad", c),
+    }
+    for name, start in starts.items():
+        checkpoint = f"{store.root}/_{name}"
+        start(checkpoint).awaitTermination()
+        folder = Path(checkpoint.removeprefix("file:"))
+        for file in (folder / "commits" / "1", folder / "commits" / ".1.crc"):
+            file.unlink(missing_ok=True)
+        again = start(checkpoint)
+        again.awaitTermination()
+        assert again.exception() is None
+    expected = ledger_ops.replay_command_log(ledger, read("commands"))
+    assert store.read("ledger").exceptAll(expected).count() == 0
+    assert store.read(VOLUME).agg(F.sum("commands")).first()[0] == read("commands").select("seq").distinct().count()
+    bad = read_batches(spark, f"{store.root}/bad", "seq long, reason string")
+    assert bad.exceptAll(validate_commands(read("commands"), ledger).select("seq", "reason")).count() == 0
+
+
+def test_checks_start_after_a_kill_during_the_first_write(spark):
+    data_dir = f"{data_root()}/odd"
+    out = new_folder(spark, "killed")
+    (Path(out.removeprefix("file:")) / "checked" / "batch=0" / "_temporary").mkdir(parents=True)
+    read = lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")
+    start_bid_checks(
+        bid_stream(spark, f"{data_dir}/bids*.parquet"), read("ledger"), read("budgets"), f"{out}/checked", f"{out}/_checkpoint"
+    ).awaitTermination()
+    got = read_batches(spark, f"{out}/checked", BID_SCHEMA)
+    assert got.count() == read("bids").select("bid_id").distinct().count()
