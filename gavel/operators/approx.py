@@ -1,9 +1,8 @@
 """Distinct counts that stay cheap over very large histories.
 
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per
-group. Groups whose estimate is small are recounted exactly from distinct
-(group, value) pairs, which are few for those groups, so small counts are
-exact while large ones stay within the sketch's error.
+A theta sketch per group keeps a bounded sample of hashed values. It is exact
+while a group has fewer values than the sketch holds, and within about one
+percent beyond, in one scan with map-side merging.
 """
 
 from __future__ import annotations
@@ -15,31 +14,14 @@ from pyspark.sql import functions as F
 
 from gavel.functions.commands import used_commands
 from gavel.operators.history import hour_of
-from gavel.operators.sequence import join_null_safe
 
 
 def distinct_estimate(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    alias: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
+    df: DataFrame, groups: Sequence[str], value: str, alias: str, log_size: int = 14
 ) -> DataFrame:
-    """Per group, an estimate of distinct ``value``; exact when it is small."""
-    groups = list(groups)
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") <= exact_below).select(*groups)
-    exact = (
-        join_null_safe(df.select(*groups, value), small, groups, "left_semi")
-        .where(F.col(value).isNotNull())
-        .dropDuplicates([*groups, value])
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return join_null_safe(est, exact, groups, "left").select(
-        *groups, F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias(alias)
-    )
+    """Per group, an estimate of distinct ``value``; exact below 2**log_size values or so."""
+    sketch = F.theta_sketch_agg(value, log_size)
+    return df.groupBy(*groups).agg(F.theta_sketch_estimate(sketch).cast("long").alias(alias))
 
 
 def approx_players_per_team(bids: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.commands import MARK, SELL, UNDO, used_commands
-from gavel.operators.sequence import neighbour_in_sequence, order_stats, running_sum
+from gavel.operators.sequence import later_minimum, neighbour_in_sequence, order_stats, running_sum
 from gavel.schemas import DEFAULT_BUDGET
 
 _HOUR = 3600
@@ -111,15 +111,12 @@ def undo_rate_by_team(commands: DataFrame) -> DataFrame:
 
 def ownership_changes(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     """Each used sell or undo of a ledger player with the owner before and after it."""
-    events = _sales_and_undos(commands).join(
-        ledger.select("player_id"), "player_id", "left_semi"
-    )
     with_prev = neighbour_in_sequence(
-        events, ["player_id"], "seq", ["new_owner"], "prev", direction="previous",
+        _sales_and_undos(commands), ["player_id"], "seq", ["new_owner"], "prev", direction="previous",
         stats=_seq_stats(commands),
     )
     start = ledger.select("player_id", F.col("owner").alias("_start_owner"))
-    out = with_prev.join(start, "player_id", "left").select(
+    out = with_prev.join(start, "player_id").select(
         "seq",
         "player_id",
         F.when(F.col("prev").isNull(), F.col("_start_owner"))
@@ -132,16 +129,24 @@ def ownership_changes(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
-def _spend_deltas(ledger: DataFrame, commands: DataFrame) -> DataFrame:
+def _in_time(events: DataFrame, commands: DataFrame) -> DataFrame:
+    """The events that set their player's state when they were issued.
+
+    An event changes nothing if one with a larger seq had been issued by then;
+    among the others, the order of seq is the order of time.
+    """
+    later = later_minimum(events, ["player_id"], "seq", "issued_at", "_next_issue", _seq_stats(commands))
+    in_time = F.col("_next_issue").isNull() | (F.col("_next_issue") > F.col("issued_at"))
+    return later.where(in_time).drop("_next_issue")
+
+
+def _spend_deltas(ledger: DataFrame, commands: DataFrame, events: DataFrame) -> DataFrame:
     """``team, seq, issued_at, spend_delta, owned_delta`` for every ownership move.
 
     A sell or undo takes the player's previous price (nulls count as 0) off
     its previous owner's spend and, for a sell, adds the new price to the
     buyer. Deltas of one command to one team are summed.
     """
-    events = _sales_and_undos(commands).join(
-        ledger.select("player_id"), "player_id", "left_semi"
-    )
     with_prev = neighbour_in_sequence(
         events, ["player_id"], "seq", ["new_owner", "new_price"], "prev", direction="previous",
         stats=_seq_stats(commands),
@@ -151,7 +156,7 @@ def _spend_deltas(ledger: DataFrame, commands: DataFrame) -> DataFrame:
         F.col("owner").alias("_o"),
         F.coalesce(F.col("auction_price"), F.lit(0)).cast("long").alias("_p"),
     )
-    moves = with_prev.join(start, "player_id", "left").select(
+    moves = with_prev.join(start, "player_id").select(
         "seq",
         "issued_at",
         F.when(F.col("prev").isNull(), F.col("_o")).otherwise(F.col("prev.new_owner")).alias("old_owner"),
@@ -196,7 +201,7 @@ def budget_breach_events(
     ledger: DataFrame, commands: DataFrame, budgets: DataFrame, default: int = DEFAULT_BUDGET
 ) -> DataFrame:
     """Per team, the first point at which its replayed spend exceeds its budget."""
-    deltas = _spend_deltas(ledger, commands).checkpoint()
+    deltas = _spend_deltas(ledger, commands, _sales_and_undos(commands)).checkpoint()
     cum = running_sum(deltas, ["team"], "seq", "spend_delta", "_cum", stats=_seq_stats(commands))
     start = _start_spend(ledger)
     budget = budgets.select(
@@ -231,6 +236,7 @@ def budget_breach_events(
 def team_spend_timeline(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     """Each owner's spend at the end of every active hour of the log.
 
+    The state at an hour's end is that of the commands issued by then, in seq order.
     Deltas are summed per (team, hour) first, so the per-team running sums
     run over at most one row per active hour. Active hours are numbered
     (a window over the distinct hours, which the auction's length bounds),
@@ -245,7 +251,7 @@ def team_spend_timeline(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     n_hours = hours.agg(F.count(F.lit(1))).scalar()
 
     hourly = (
-        _spend_deltas(ledger, commands)
+        _spend_deltas(ledger, commands, _in_time(_sales_and_undos(commands), commands))
         .withColumn("hour", hour_of("issued_at"))
         .groupBy("team", "hour")
         .agg(F.sum("spend_delta").alias("spend_delta"), F.sum("owned_delta").alias("owned_delta"))

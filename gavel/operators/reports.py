@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.scoring import points_expr
+from gavel.operators.sequence import number_rows, running_sum
 from gavel.schemas import DRAW_TIERS
 
 
@@ -118,16 +119,27 @@ def top_sales_per_team(ledger: DataFrame, k: int = 3) -> DataFrame:
 
 
 def expected_price_by_points(ledger: DataFrame) -> DataFrame:
-    """Per points level: sales, exact median, min and max sale price."""
+    """Per points level: sales, exact median, min and max sale price.
+
+    Sales are counted per price first and the prices put in order, so that the
+    middle comes from running counts and no level's sales meet in one task.
+    """
+    counts = _points(_sold_priced(ledger)).groupBy("points", "auction_price").agg(F.count("*").alias("_n"))
+    placed = number_rows(counts, [("auction_price", True)], partition_by=["points"], alias="_place")
+    upto = running_sum(placed, ["points"], "_place", "_n", "_upto")
+    sales = counts.groupBy("points").agg(
+        F.sum("_n").alias("sales"),
+        F.min("auction_price").alias("min_price"),
+        F.max("auction_price").alias("max_price"),
+    )
+    # The middle one or two sales: the price where the running count passes each.
+    low, high = F.floor((F.col("sales") + 1) / 2), F.floor(F.col("sales") / 2) + 1
+    price = lambda at: F.min(F.when(F.col("_upto") >= at, F.col("auction_price")))
     return (
-        _points(_sold_priced(ledger))
-        .groupBy("points")
-        .agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.percentile(F.col("auction_price"), F.lit(0.5)).alias("median_price"),
-            F.min("auction_price").alias("min_price"),
-            F.max("auction_price").alias("max_price"),
-        )
+        upto.join(sales, "points")
+        .groupBy("points", "sales", "min_price", "max_price")
+        .agg(((price(low) + price(high)) / 2).alias("median_price"))
+        .select("points", "sales", "median_price", "min_price", "max_price")
     )
 
 
@@ -156,3 +168,25 @@ def approx_price_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFra
         .agg(q.alias("_q"))
         .select("owner", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def roster_limits(ledger: DataFrame, teams: DataFrame, max_players: int = 15) -> DataFrame:
+    """One row per team and broken rule: too many players, no wicket keeper, no bowler.
+
+    Teams are all listed ones and all owners, compared exactly; a team without
+    players breaks the last two rules.
+    """
+    has = lambda column, value: F.count_if(F.col(column).eqNullSafe(F.lit(value)))
+    squads = (
+        ledger.where(F.col("owner").isNotNull())
+        .groupBy(F.col("owner").alias("team"))
+        .agg(F.count("*").alias("players"), has("wicket_keeper", "Yes").alias("keepers"), has("skill", "Bowler").alias("bowlers"))
+    )
+    known = squads.select("team").union(teams.select("team_name")).distinct().join(squads, "team", "left")
+    n = lambda c: F.coalesce(F.col(c), F.lit(0))
+    issues = F.array_compact(F.array(
+        F.when(n("players") > max_players, F.lit("too_many_players")),
+        F.when(n("keepers") == 0, F.lit("no_wicket_keeper")),
+        F.when(n("bowlers") == 0, F.lit("no_bowler")),
+    ))
+    return known.select("team", F.explode(issues).alias("issue"), n("players").alias("players"))

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.sources.store import work_dir
+
 _B = "_bucket"
 
 
@@ -157,46 +159,65 @@ def running_sum(
     )
 
 
+def later_minimum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    alias: str,
+    stats: Column | None = None,
+) -> DataFrame:
+    """Add ``alias``: the smallest ``value`` of the rows with the same keys and a
+    larger order; null if there is none. Copies of a row do no harm. Keys must
+    not be null.
+    """
+    keys = list(keys)
+    x = df.withColumn(_B, _bucket_expr(df, order, None, stats))
+    after = Window.partitionBy(*keys, _B).orderBy(order).rangeBetween(1, Window.unboundedFollowing)
+    lows = x.groupBy(*keys, _B).agg(F.min(value).alias("_low"))
+    later = Window.partitionBy(*keys).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
+    carried = lows.select(*keys, _B, F.min("_low").over(later).alias("_carry"))
+    return (
+        x.withColumn("_inner", F.min(value).over(after))
+        .join(carried, [*keys, _B], "left")
+        .withColumn(alias, F.least("_inner", "_carry"))
+        .drop("_inner", "_carry", _B)
+    )
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
     partition_by: Sequence[str] = (),
     alias: str = "row_no",
-    rows_per_bucket: int = 250_000,
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add a gapless ``row_number()`` (from 1) in ``order`` within ``partition_by``.
 
-    ``order`` is a list of (column, ascending) pairs whose last column is a
-    long; with ``tiebreak`` (ascending columns) the order must be total. Instead of one window
-    over the whole partition, rows are numbered inside value ranges of that
-    last column and shifted by the running count of the earlier ranges. The
-    per-range count table is small; adaptive execution broadcasts it once its
-    real size is known.
+    ``order`` is a list of (column, ascending) pairs; with ``tiebreak`` (ascending
+    columns) the order must be total. Rows are sorted once across all tasks, which
+    Spark cuts by row count, and the sorted rows are checkpointed. A row's number is
+    its place in its task plus the rows of the tasks before, counted from the first
+    row of its partition. So neither far-off values nor a large partition meet in one task.
     """
+    work_dir(df.sparkSession)
     partition_by = list(partition_by)
-    *lead, (last, last_asc) = list(order)
-    lead_cols = [c for c, _ in lead]
-    x = df.withColumn(_B, _bucket_expr(df, last, rows_per_bucket))
-
-    def sort_exprs(pairs):
-        return [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in pairs]
-
-    group = [*partition_by, *lead_cols, _B]
-    counts = x.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    offset = F.sum("_n").over(
-        Window.partitionBy(*partition_by)
-        .orderBy(*sort_exprs([*lead, (_B, last_asc)]))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    pairs = [*[(c, True) for c in partition_by], *order, *[(c, True) for c in tiebreak]]
+    sort = [F.col(c).asc_nulls_first() if up else F.col(c).desc_nulls_last() for c, up in pairs]
+    placed = df.orderBy(*sort).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    task, inside = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(task.alias("_task"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     )
-    offsets = counts.select(*group, F.coalesce(offset, F.lit(0)).alias("_offset"))
-    within = F.row_number().over(
-        Window.partitionBy(*group).orderBy(
-            *sort_exprs([(last, last_asc), *[(c, True) for c in tiebreak]])
-        )
-    )
-    return (
-        join_null_safe(x, offsets, group, "inner")
-        .withColumn(alias, (F.col("_offset") + within).cast("long"))
-        .drop("_offset", _B)
+    numbered = placed.withColumn("_task", task).join(offsets, "_task").withColumn(
+        alias, F.col("_offset") + inside + 1
     )
+    if partition_by:
+        first = numbered.groupBy(*partition_by).agg(F.min(alias).alias("_first"))
+        numbered = join_null_safe(numbered, first, partition_by, "inner").withColumn(
+            alias, F.col(alias) - F.col("_first") + 1
+        )
+    return numbered.select(*df.columns, alias)

@@ -37,9 +37,9 @@ def test_running_sum_and_numbering_match_windows(spark):
     w = Window.partitionBy("k").orderBy("o")
     expected = df.select("k", "o", F.sum("v").over(w).alias("s"), F.row_number().over(w).cast("long").alias("r"))
     summed = running_sum(df, ["k"], "o", "v", "s", rows_per_bucket=50)
-    numbered = number_rows(df, [("o", True)], partition_by=["k"], alias="r", rows_per_bucket=50)
+    numbered = number_rows(df, [("o", True)], partition_by=["k"], alias="r")
     got = summed.select("k", "o", "s").join(numbered.select("k", "o", "r"), ["k", "o"])
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    desc = number_rows(df, [("v", False), ("o", True)], alias="r", rows_per_bucket=50)
+    desc = number_rows(df, [("v", False), ("o", True)], alias="r")
     plain = df.select("k", "o", F.row_number().over(Window.orderBy(F.col("v").desc(), "o")).cast("long").alias("r"))
     assert desc.select("k", "o", "r").exceptAll(plain).count() == 0
