@@ -4,8 +4,7 @@ Every bid is judged alone against one snapshot of the ledger: its floor is
 the player's points and its ceiling the team's remaining budget. The floor
 table (one row per player) is joined by player_id; the ceiling table (one
 row per bidding team) is tiny and joined by team. Valid bids can therefore
-overspend together; ``jointly_overspending_bids`` reports where they do and
-``gavel.operators.settlement`` settles bids one after another instead.
+overspend together; ``jointly_overspending_bids`` reports where they do.
 """
 
 from __future__ import annotations

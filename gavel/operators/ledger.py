@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.commands import MARK, SELL, UNDO, normalized_action, used_commands
 from gavel.functions.scoring import points_expr
+from gavel.operators.listings import lookup_first
 from gavel.schemas import REGISTRATION_COLUMNS
 
 
@@ -85,6 +86,28 @@ def replay_command_log(
     return apply_changes(ledger, latest_changes(commands))
 
 
+def replay_by_name(ledger: DataFrame, commands: DataFrame) -> DataFrame:
+    """The ledger after the log, each action landing on the first player of its name.
+
+    An action stands for the name of its player and changes the row with the
+    smallest player_id that carries exactly this name. Players without a name are
+    never changed. The log is reduced to one row per player before names come in,
+    so a busy player costs no large join.
+    """
+    first = lookup_first(ledger, ledger).select("name", F.col("player_id").alias("_first"))
+    target = ledger.select("player_id", "name").join(first, "name").select("player_id", "_first")
+    changes = latest_changes(commands).join(target, "player_id").groupBy(F.col("_first").alias("player_id"))
+    return apply_changes(
+        ledger,
+        changes.agg(
+            F.max_by("sale", "sale_seq").alias("sale"),
+            F.max("sale_seq").alias("sale_seq"),
+            F.max_by("mark", "mark_seq").alias("mark"),
+            F.max("mark_seq").alias("mark_seq"),
+        ),
+    )
+
+
 def _restrict(commands: DataFrame, kind: str) -> DataFrame:
     return commands.where(normalized_action() == F.lit(kind))
 

@@ -135,6 +135,11 @@ def team_list_issues(spark, data_dir):
     )
 
 
+def roster_limits(spark, data_dir, max_players: int = 15):
+    """Teams with too many players, or without a wicket keeper or a bowler."""
+    return reports.roster_limits(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "teams"), max_players)
+
+
 # ---- draw --------------------------------------------------------------------
 
 
@@ -166,6 +171,12 @@ def replay_command_log(spark, data_dir):
     return _state(_write_ledger(spark, new, "replayed-ledger"))
 
 
+def replay_by_name(spark, data_dir):
+    """The log applied by player name: each action changes the first player with that name."""
+    new = ledger_ops.replay_by_name(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "commands"))
+    return _state(_write_ledger(spark, new, "replayed-by-name"))
+
+
 def ledger_as_of(spark, data_dir, cutoff: str | datetime = "2026-03-08 12:00:00+00:00"):
     if isinstance(cutoff, str):
         cutoff = datetime.fromisoformat(cutoff)
@@ -267,23 +278,11 @@ def approx_players_per_team(spark, data_dir):
     return approx.approx_players_per_team(_t(spark, data_dir, "bids"))
 
 
-def settle_bids_sequential(spark, data_dir):
-    from gavel.operators.settlement import settle_sequentially
-
-    store = TableStore.fresh(spark, "settled-in-order")
-    decisions, final = settle_sequentially(
-        _t(spark, data_dir, "bids"), _t(spark, data_dir, "ledger"), _t(spark, data_dir, "budgets"), store
-    )
-    return decisions
-
-
-# ---- action log --------------------------------------------------------------
-
-
 def dedupe_command_log(spark, data_dir):
-    compact = history.dedupe_command_log(_t(spark, data_dir, "commands"))
+    # Ranges of seq hold all copies of an action, so one shuffle serves both steps.
+    compact = history.dedupe_command_log(_t(spark, data_dir, "commands").repartitionByRange("seq"))
     out = new_folder(spark, "compact-log")
-    compact.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(out)
+    compact.sortWithinPartitions("seq").write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -442,7 +441,7 @@ def stream_team_summary(spark, data_dir):
 
 def stream_bid_checks(spark, data_dir):
     """Bids checked as they stream in against the fixed ledger and budgets."""
-    from gavel.streaming.check_streams import start_bid_checks
+    from gavel.streaming.check_streams import BID_SCHEMA, read_batches, start_bid_checks
     from gavel.streaming.sources import bid_stream
 
     root = new_folder(spark, "bid-checks")
@@ -454,12 +453,12 @@ def stream_bid_checks(spark, data_dir):
         f"{root}/_checkpoint",
     )
     _await(query)
-    return spark.read.parquet(f"{root}/checked").drop("batch")
+    return read_batches(spark, f"{root}/checked", BID_SCHEMA)
 
 
 def stream_validate_commands(spark, data_dir):
     """Bad actions quarantined as the log streams in; returns seq and reason."""
-    from gavel.streaming.check_streams import start_quarantine
+    from gavel.streaming.check_streams import read_batches, start_quarantine
     from gavel.streaming.sources import command_stream
 
     root = new_folder(spark, "quarantine-stream")
@@ -470,7 +469,7 @@ def stream_validate_commands(spark, data_dir):
         f"{root}/_checkpoint",
     )
     _await(query)
-    return spark.read.parquet(f"{root}/quarantine").select("seq", "reason")
+    return read_batches(spark, f"{root}/quarantine", "seq long, reason string")
 
 
 def stream_command_volume(spark, data_dir):
@@ -494,3 +493,17 @@ def sale_price_model(spark, data_dir):
     from gavel.operators.pricing import sale_price_model as fit_and_predict
 
     return fit_and_predict(_t(spark, data_dir, "ledger"))
+
+
+def import_signup_file(spark, path: str) -> DataFrame:
+    """Load a club's sign-up CSV file into a new players table, scored and unsold."""
+    players = scoring.prepare_players(csvio.read_signup_csv(spark, path, with_player_id=False))
+    saved = TableStore.fresh(spark, "imported-players").overwrite(players, "players")
+    return saved.select(F.col("player_id").alias("row_no"), *saved.columns[1:-3])
+
+
+def open_ledger(ledger: DataFrame) -> DataFrame:
+    """Auction state of a ledger that may lack some auction columns."""
+    return scoring.default_missing_columns(ledger).select(
+        "player_id", "owner", "auction_price", "auction_status", "points"
+    )

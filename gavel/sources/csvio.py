@@ -84,26 +84,24 @@ def normalize_registrations(raw: DataFrame) -> DataFrame:
 
 
 def read_signup_csv(
-    spark: SparkSession, path: str, with_player_id: bool = True
+    spark: SparkSession, path: str, with_player_id: bool = True, line_breaks: bool = True
 ) -> DataFrame:
-    """Read a headed sign-up CSV with the fixed schema and no type inference.
+    """Read a headed sign-up CSV with the fixed types and no type inference.
 
-    With ``with_player_id`` the file carries a ``player_id`` column first;
-    otherwise ids are the 1-based row position, assigned from the file order
-    (file path, then byte offset of the split, then row within the split).
+    With ``with_player_id`` the file has the columns of the registrations table.
+    Otherwise it carries the form's labels, in any order, and ids are the 1-based
+    row position in file order. Set ``line_breaks`` to False if no field holds a
+    line break: a large file is then read in pieces by many tasks.
     """
-    fields = [f for f in REGISTRATIONS_SCHEMA.fields if with_player_id or f.name != "player_id"]
-    schema = StructType(fields)
-    if not with_player_id:
-        renamed = {col: label for label, col in SIGNUP_HEADERS}
-        schema = StructType(
-            [type(f)(renamed.get(f.name, f.name), f.dataType, True) for f in fields]
-        )
-    df = spark.read.options(**_READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
-    if not with_player_id:
-        df = df.select(*[F.col(label).alias(col) for label, col in SIGNUP_HEADERS])
-        df = _assign_row_ids(df)
-    return normalize_registrations(df)
+    options = {**_READ_OPTIONS, "multiLine": str(line_breaks).lower()}
+    if with_player_id:
+        reader = spark.read.options(**options).option("enforceSchema", "false")
+        return normalize_registrations(reader.schema(REGISTRATIONS_SCHEMA).csv(path))
+    raw = spark.read.options(**options).csv(path)
+    named = raw.select("*", "_metadata").select(
+        *[F.col(f"`{label}`").alias(column) for label, column in SIGNUP_HEADERS], "_metadata"
+    )
+    return normalize_registrations(_assign_row_ids(named))
 
 
 def _assign_row_ids(df: DataFrame) -> DataFrame:
