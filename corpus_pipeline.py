@@ -20,10 +20,13 @@ from gavel.sources.tables import read_table
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and those where no language has most of the text."""
+    """Drop texts without letters, and longer ones in which no language stands out.
+
+    A short text of one language can have a low score too, so it stays.
+    """
     found = detect_language(docs, train_tagger(docs.select("doc_id", "text", "lang")))
-    known = (F.col("lang_pred") != "und") & (F.col("lang_score") >= 0.5)
-    return found.where(known).select(*docs.columns)
+    clear = (F.col("lang_score") >= 0.4) | (F.char_length("text") < 100)
+    return found.where((F.col("lang_pred") != "und") & clear).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
