@@ -10,9 +10,10 @@ a grid of ``x`` ranges times ``y`` ranges:
 where G counts rows in cells strictly right of and below p's cell (from the
 small table of cell counts), and the other three are the same count
 restricted to p's x range, p's y range and p's cell, each computed inside
-its group by a vectorised merge-sort count. Every group is one range of
-values, so a group holds a bounded number of rows when values spread evenly,
-and a hot value of one column cannot pile rows into a single task.
+its group by a vectorised merge-sort count. Both columns are replaced by the
+rows' places in their order first, with equal ``y`` put in order of ``x``: places
+have no gaps and no ties, so every range holds the same number of rows, however
+the values cluster.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.operators.sequence import _bucket_expr
+from gavel.operators.sequence import number_rows
 
 
 def _smaller_before(rank: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -87,15 +88,14 @@ def overtake_counts(
 ) -> DataFrame:
     """``row, alias``: for each row, the number of rows with larger ``x`` and smaller ``y``.
 
-    ``x`` and ``y`` are long columns and ``row`` a unique long id. Each x
-    range and each y range holds about ``rows_per_group`` rows when values
-    spread evenly; one pandas call counts a whole range, vectorised.
+    ``x`` and ``y`` are long columns, ``x`` without repeated values, and ``row`` is
+    a unique long id. One pandas call counts a range of ``rows_per_group`` rows.
     """
-    pts = df.select(
-        F.col(row).alias("_row"), F.col(x).alias("_x"), F.col(y).alias("_y")
-    )
-    pts = pts.withColumn("_a", _bucket_expr(pts, "_x", rows_per_group)).withColumn(
-        "_b", _bucket_expr(pts, "_y", rows_per_group)
+    pts = df.select(F.col(row).alias("_row"), F.col(x).alias("_vx"), F.col(y).alias("_vy"))
+    pts = number_rows(pts, [("_vx", True)], alias="_x")
+    pts = number_rows(pts, [("_vy", True), ("_vx", True)], alias="_y").select("_row", "_x", "_y")
+    pts = pts.withColumn("_a", F.floor(F.col("_x") / rows_per_group)).withColumn(
+        "_b", F.floor(F.col("_y") / rows_per_group)
     )
     cells = pts.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
 

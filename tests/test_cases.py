@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators import history, ledger as ledger_ops, reports, scoring
 from gavel.operators.components import connected_components
+from gavel.operators.dominance import overtake_counts
 from gavel.operators.running import hash_range, running_total
 from gavel.operators.sequence import number_rows
 from gavel.schemas import COMMANDS_SCHEMA, LEDGER_SCHEMA
@@ -129,3 +130,11 @@ def test_every_listed_team_has_its_folder(spark, rows_per_file):
         found = spark.read.parquet(roster_folder(root, name))
         assert found.columns == ["team", "row_no", "player_id"]
         assert sorted(r.row_no for r in found.collect()) == ([] if name == "Nobody" else [1, 2, 3, 4, 5])
+
+
+def test_late_actions_are_counted_across_ranges_and_bursts(spark):
+    """Many actions arrive in one burst; ranges are far smaller than the burst."""
+    rows = [(n, (n * 37) % 101 if n % 3 else 50) for n in range(400)]
+    df = spark.createDataFrame(rows, "seq long, arrived long")
+    got = {r.seq: r.n for r in overtake_counts(df, "seq", "arrived", "seq", "n", rows_per_group=30).collect()}
+    assert got == {s: sum(t > s and b < a for t, b in rows) for s, a in rows}
