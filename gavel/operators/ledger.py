@@ -56,6 +56,16 @@ def latest_changes(commands: DataFrame) -> DataFrame:
     )
 
 
+def merge_changes(changes: DataFrame) -> DataFrame:
+    """One row per player from several results of :func:`latest_changes`."""
+    return changes.groupBy("player_id").agg(
+        F.max_by("sale", "sale_seq").alias("sale"),
+        F.max("sale_seq").alias("sale_seq"),
+        F.max_by("mark", "mark_seq").alias("mark"),
+        F.max("mark_seq").alias("mark_seq"),
+    )
+
+
 def apply_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Ledger rows with owner/price/status replaced where ``changes`` has them."""
     has_sale = F.col("sale_seq").isNotNull()
@@ -96,16 +106,8 @@ def replay_by_name(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     """
     first = lookup_first(ledger, ledger).select("name", F.col("player_id").alias("_first"))
     target = ledger.select("player_id", "name").join(first, "name").select("player_id", "_first")
-    changes = latest_changes(commands).join(target, "player_id").groupBy(F.col("_first").alias("player_id"))
-    return apply_changes(
-        ledger,
-        changes.agg(
-            F.max_by("sale", "sale_seq").alias("sale"),
-            F.max("sale_seq").alias("sale_seq"),
-            F.max_by("mark", "mark_seq").alias("mark"),
-            F.max("mark_seq").alias("mark_seq"),
-        ),
-    )
+    changes = latest_changes(commands).join(target, "player_id")
+    return apply_changes(ledger, merge_changes(changes.withColumn("player_id", F.col("_first"))))
 
 
 def _restrict(commands: DataFrame, kind: str) -> DataFrame:

@@ -431,7 +431,9 @@ def run_ledger_stream(spark, data_dir, store: TableStore | None = None, checkpoi
 
 def stream_ledger(spark, data_dir):
     """Ledger kept current by the action-log stream."""
-    return _state(run_ledger_stream(spark, data_dir).read("ledger"))
+    from gavel.streaming.ledger_stream import read_ledger
+
+    return _state(read_ledger(run_ledger_stream(spark, data_dir)))
 
 
 def stream_team_summary(spark, data_dir):

@@ -162,6 +162,14 @@ class TableStore:
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def versions(self, table: str) -> list[int]:
+        """Numbers of the committed snapshots, oldest first."""
+        return self._committed(table)
+
+    def read_versions(self, table: str, versions: list[int]) -> DataFrame:
+        """The rows of several snapshots together."""
+        return self.spark.read.parquet(*[f"{self._table_dir(table)}/v{v}" for v in versions])
+
     def exists_before(self, table: str, version: int) -> bool:
         """Whether the table has a committed snapshot older than ``version``."""
         return any(v < version for v in self._committed(table))

@@ -8,9 +8,11 @@ cannot move a player backwards, and re-running a batch after a failure
 writes the same snapshot. No watermark is needed; the state holds one row
 per player ever touched.
 
-Each batch ``n`` writes ledger snapshot ``v{n+1}`` (v0 is the starting
-ledger) and the matching team summary, once; a retried batch whose
-snapshot already committed is skipped.
+Each batch writes the changes of the players it touched, not the ledger, so a
+small batch is a small write. :func:`read_ledger` puts them on the starting ledger.
+Every sixteenth batch also writes all changes so far as one table, which keeps the
+number of pieces that a reader opens small. The team summary is refreshed after
+every batch. A repeated batch writes nothing twice.
 """
 
 from __future__ import annotations
@@ -19,11 +21,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gavel.operators.budgets import team_summary
-from gavel.operators.ledger import apply_changes, latest_changes
+from gavel.operators.ledger import apply_changes, latest_changes, merge_changes
 from gavel.sources.store import TableStore
 
 LEDGER = "ledger"
 SUMMARY = "team_summary"
+CHANGES, MERGED, MERGE_EVERY = "changes", "merged_changes", 16
+
+
+def _changes(store: TableStore) -> DataFrame | None:
+    """All changes so far, one row per player; None before the first batch."""
+    merged = store.versions(MERGED)[-1:]
+    since = [v for v in store.versions(CHANGES) if not merged or v > merged[0]]
+    parts = [store.read_versions(t, v) for t, v in ((MERGED, merged), (CHANGES, since)) if v]
+    if not parts:
+        return None
+    return merge_changes(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+
+
+def read_ledger(store: TableStore) -> DataFrame:
+    """The ledger as the stream has left it."""
+    changes = _changes(store)
+    ledger = store.read(LEDGER)
+    return ledger if changes is None else apply_changes(ledger, changes)
 
 
 def start_ledger_stream(
@@ -42,9 +62,10 @@ def start_ledger_stream(
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        current = store.read_version_before(LEDGER, version)
-        new = store.put(apply_changes(current, changes), LEDGER, version)
-        store.put(team_summary(new, budgets), SUMMARY, version)
+        store.put(changes, CHANGES, version)
+        if version % MERGE_EVERY == 0:
+            store.put(_changes(store), MERGED, version)
+        store.put(team_summary(read_ledger(store), budgets), SUMMARY, version)
 
     writer = (
         latest_changes(commands)

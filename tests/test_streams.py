@@ -10,7 +10,7 @@ from gavel.operators.budgets import team_summary
 from gavel.operators.quality import validate_commands
 from gavel.sources.store import TableStore, new_folder
 from gavel.streaming.check_streams import BID_SCHEMA, read_batches, start_bid_checks, start_quarantine
-from gavel.streaming.ledger_stream import start_ledger_stream
+from gavel.streaming.ledger_stream import CHANGES, read_ledger, start_ledger_stream
 from gavel.streaming.sources import bid_stream, command_stream
 from gavel.streaming.volume_stream import VOLUME, kind_expr, start_command_volume, window_start
 from tests.conftest import data_root
@@ -48,7 +48,7 @@ def test_ledger_stream_survives_restarts(spark):
         q.awaitTermination()
         assert q.exception() is None
     expected = ledger_ops.replay_command_log(ledger, commands)
-    got = store.read("ledger")
+    got = read_ledger(store)
     cols = ["player_id", "owner", "auction_price", "auction_status"]
     assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
     assert expected.select(cols).exceptAll(got.select(cols)).count() == 0
@@ -57,6 +57,21 @@ def test_ledger_stream_survives_restarts(spark):
     assert summary.exceptAll(store.read("team_summary")).count() == 0
 
 
+def test_many_batches_write_only_their_players(spark, monkeypatch):
+    monkeypatch.setattr("gavel.streaming.ledger_stream.MERGE_EVERY", 3)
+    data_dir = f"{data_root()}/odd"
+    read = lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")
+    src, store = _split_log(spark, data_dir, 7), TableStore.fresh(spark, "many-batches")
+    log = command_stream(spark, f"{src}/part=*/*.parquet", max_files_per_trigger=1)
+    start_ledger_stream(read("ledger"), read("budgets"), log, store, f"{store.root}/_checkpoint").awaitTermination()
+    expected = ledger_ops.replay_command_log(read("ledger"), read("commands"))
+    got = read_ledger(store)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert store.versions("ledger") == [0] and store.versions("merged_changes") == [3, 6]
+    touched = read("commands").select("player_id").distinct().count()
+    assert all(store.read_versions(CHANGES, [v]).count() < touched for v in store.versions(CHANGES))
+
+
 def test_volume_counts_every_action_however_late(spark):
     data_dir = f"{data_root()}/odd"
     src = _split_log(spark, data_dir, 4)
@@ -92,7 +107,7 @@ def test_streams_go_on_after_a_crash_before_the_commit(spark):
         again.awaitTermination()
         assert again.exception() is None
     expected = ledger_ops.replay_command_log(ledger, read("commands"))
-    assert store.read("ledger").exceptAll(expected).count() == 0
+    assert read_ledger(store).exceptAll(expected).count() == 0
     assert store.read(VOLUME).agg(F.sum("commands")).first()[0] == read("commands").select("seq").distinct().count()
     bad = read_batches(spark, f"{store.root}/bad", "seq long, reason string")
     assert bad.exceptAll(validate_commands(read("commands"), ledger).select("seq", "reason")).count() == 0
