@@ -159,6 +159,34 @@ def running_sum(
     )
 
 
+def latest_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    values: Sequence[str],
+    stats: Column | None = None,
+) -> DataFrame:
+    """Add ``before_<value>``: the latest non-null value of the rows with the same
+    keys and a smaller order; null if there is none. Rows must be unique per
+    (keys, order) and keys must not be null.
+    """
+    keys = list(keys)
+    x = df.withColumn(_B, _bucket_expr(df, order, None, stats))
+    inside = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    last = x.groupBy(*keys, _B).agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(v) for v in values]
+    )
+    carried = last.select(
+        *keys, _B, *[F.last(v, ignorenulls=True).over(earlier).alias(f"_carry_{v}") for v in values]
+    )
+    within = x.withColumns({f"_in_{v}": F.last(v, ignorenulls=True).over(inside) for v in values})
+    found = within.join(carried, [*keys, _B], "left").withColumns(
+        {f"before_{v}": F.coalesce(f"_in_{v}", f"_carry_{v}") for v in values}
+    )
+    return found.select(*df.columns, *[f"before_{v}" for v in values])
+
+
 def later_minimum(
     df: DataFrame,
     keys: Sequence[str],

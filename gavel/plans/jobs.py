@@ -155,6 +155,13 @@ def auction_run_sheet(spark, data_dir, seed: int = 7):
     return draw.auction_run_sheet(_t(spark, data_dir, "ledger"), seed)
 
 
+def draw_history(spark, data_dir):
+    """The draws of last season's auction, each checked against its pool."""
+    from gavel.operators.draw_history import draw_history as check_draws
+
+    return check_draws(_t(spark, data_dir, "past_log"), _t(spark, data_dir, "past_ledger"))
+
+
 def tier_sizes(spark, data_dir):
     return draw.tier_sizes(_t(spark, data_dir, "ledger"))
 

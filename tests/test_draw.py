@@ -1,8 +1,12 @@
 """Draws pick from the pool, repeat for a seed under any partitioning, and vary by seed."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from gavel.operators import draw
+from gavel.operators.draw_history import draw_history
 from tests.conftest import data_root
 
 
@@ -34,3 +38,34 @@ def test_run_sheet_orders_tiers_and_covers_every_drawable_player(spark):
     assert sorted(again) == sorted(rows)
     other = draw.auction_run_sheet(ledger, 4).collect()
     assert sorted(other) != sorted(rows)
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_draws_are_checked_like_a_replay_in_order(spark, table_set):
+    folder = f"{data_root()}/{table_set}"
+    log = spark.read.parquet(f"{folder}/past_log.parquet")
+    players = spark.read.parquet(f"{folder}/past_ledger.parquet")
+    state = {r.player_id: [None, "regular"] for r in players.select("player_id").collect()}
+    sizes, expected = Counter({"regular": len(state)}), []
+
+    def change(player, owner, status):
+        old = state[player]
+        sizes[old[1]] -= old[0] is None
+        sizes[status] += owner is None
+        state[player] = [owner, status]
+
+    for r in sorted(log.collect(), key=lambda r: r.seq):
+        kind = (r.action or "").strip().lower()
+        if kind == "draw":
+            tier = next((t for t in ("prime", "regular", "end") if sizes[t] > 0), None)
+            right = tier is None if r.player_id is None else tier is not None and state.get(r.player_id) == [None, tier]
+            expected.append((len(expected) + 1, r.seq, r.player_id, tier, sizes[tier] if tier else 0, right))
+        elif r.player_id in state:
+            owner, status = state[r.player_id]
+            if kind == "sell" and r.team is not None and r.price is not None:
+                change(r.player_id, r.team, status)
+            elif kind == "mark" and r.status is not None:
+                change(r.player_id, owner, r.status.lower())
+            elif kind == "undo":
+                change(r.player_id, None, "regular")
+    assert sorted(map(tuple, draw_history(log, players).collect())) == expected
