@@ -6,7 +6,7 @@ operator with production settings and returns one compact row per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gavel.llm.columns import word_count
 from gavel.llm.decontaminate import find_benchmark_copies
@@ -21,8 +21,9 @@ from gavel.llm.vectors import nearest_vectors, usable_vectors
 from gavel.sources.tables import read_table
 
 
-#: A quarter of the documents, by hash of the id, never takes part in training.
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+def held_out() -> Column:
+    """Whether a document is in the quarter, by hash of its id, that training never sees."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
 
 
 def mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +62,18 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from those outside the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")
-    tagger = train_tagger(docs.select("doc_id", "text", "lang").where(~HELD_OUT))
+    tagger = train_tagger(docs.select("doc_id", "text", "lang").where(~held_out()))
     return detect_language(docs.select("doc_id", "text"), tagger).select(
-        "doc_id", HELD_OUT.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+        "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
 
 
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from labels outside the held-out quarter."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    trees = train_quality(docs, read_table(spark, data_dir, "labels").where(~HELD_OUT))
+    trees = train_quality(docs, read_table(spark, data_dir, "labels").where(~held_out()))
     return score_quality(docs, trees, "score").select(
-        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
 
