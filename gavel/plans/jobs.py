@@ -169,19 +169,24 @@ def tier_sizes(spark, data_dir):
 # ---- ledger updates ----------------------------------------------------------
 
 
-def _write_ledger(spark, df: DataFrame, label: str) -> DataFrame:
-    return TableStore.fresh(spark, label).overwrite(df, "ledger")
+def _current_ledger(spark, data_dir: str, store: TableStore | None) -> DataFrame:
+    """The ledger of a store that has one, else the one among the given tables."""
+    return store.read("ledger") if store and store.exists("ledger") else _t(spark, data_dir, "ledger")
 
 
-def replay_command_log(spark, data_dir):
-    new = ledger_ops.replay_command_log(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "commands"))
-    return _state(_write_ledger(spark, new, "replayed-ledger"))
+def _write_ledger(spark, df: DataFrame, label: str, store: TableStore | None = None) -> DataFrame:
+    return (store or TableStore.fresh(spark, label)).overwrite(df, "ledger")
 
 
-def replay_by_name(spark, data_dir):
+def replay_command_log(spark, data_dir, store: TableStore | None = None):
+    new = ledger_ops.replay_command_log(_current_ledger(spark, data_dir, store), _t(spark, data_dir, "commands"))
+    return _state(_write_ledger(spark, new, "replayed-ledger", store))
+
+
+def replay_by_name(spark, data_dir, store: TableStore | None = None):
     """The log applied by player name: each action changes the first player with that name."""
-    new = ledger_ops.replay_by_name(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "commands"))
-    return _state(_write_ledger(spark, new, "replayed-by-name"))
+    new = ledger_ops.replay_by_name(_current_ledger(spark, data_dir, store), _t(spark, data_dir, "commands"))
+    return _state(_write_ledger(spark, new, "replayed-by-name", store))
 
 
 def ledger_as_of(spark, data_dir, cutoff: str | datetime = "2026-03-08 12:00:00+00:00"):
@@ -193,14 +198,14 @@ def ledger_as_of(spark, data_dir, cutoff: str | datetime = "2026-03-08 12:00:00+
     return _state(new)
 
 
-def record_sales(spark, data_dir):
-    new = ledger_ops.record_sales(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "commands"))
-    return _state(_write_ledger(spark, new, "sold-ledger"))
+def record_sales(spark, data_dir, store: TableStore | None = None):
+    new = ledger_ops.record_sales(_current_ledger(spark, data_dir, store), _t(spark, data_dir, "commands"))
+    return _state(_write_ledger(spark, new, "sold-ledger", store))
 
 
-def mark_players(spark, data_dir):
-    new = ledger_ops.mark_players(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "commands"))
-    return _state(_write_ledger(spark, new, "marked-ledger"))
+def mark_players(spark, data_dir, store: TableStore | None = None):
+    new = ledger_ops.mark_players(_current_ledger(spark, data_dir, store), _t(spark, data_dir, "commands"))
+    return _state(_write_ledger(spark, new, "marked-ledger", store))
 
 
 def undo_auction_sales(spark, data_dir):
@@ -212,9 +217,9 @@ def undo_auction_sales(spark, data_dir):
     return saved_report
 
 
-def backfill_missing_status(spark, data_dir):
-    new = ledger_ops.backfill_missing_status(_t(spark, data_dir, "ledger"))
-    return _state(_write_ledger(spark, new, "backfilled-ledger"))
+def backfill_missing_status(spark, data_dir, store: TableStore | None = None):
+    new = ledger_ops.backfill_missing_status(_current_ledger(spark, data_dir, store))
+    return _state(_write_ledger(spark, new, "backfilled-ledger", store))
 
 
 def reset_auction_data(spark, data_dir):

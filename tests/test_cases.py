@@ -10,10 +10,11 @@ from gavel.operators.components import connected_components
 from gavel.operators.dominance import overtake_counts
 from gavel.operators.running import hash_range, running_total
 from gavel.operators.sequence import number_rows
+from gavel.plans import jobs
 from gavel.schemas import COMMANDS_SCHEMA, LEDGER_SCHEMA
 from gavel.sources.csvio import read_signup_csv
 from gavel.sources.rosters import roster_folder, write_rosters
-from gavel.sources.store import new_folder
+from gavel.sources.store import TableStore, new_folder
 
 
 def at(hour, minute=0):
@@ -138,3 +139,13 @@ def test_late_actions_are_counted_across_ranges_and_bursts(spark):
     df = spark.createDataFrame(rows, "seq long, arrived long")
     got = {r.seq: r.n for r in overtake_counts(df, "seq", "arrived", "seq", "n", rows_per_group=30).collect()}
     assert got == {s: sum(t > s and b < a for t, b in rows) for s, a in rows}
+
+
+def test_ledger_jobs_continue_from_a_store(spark, tmp_path):
+    ledger = ledger_of(spark, [(1, "Ann", None, 0), (2, "Bob", None, 0)])
+    log_of(spark, [(1, "sell", 1, "Reds", 70, at(10))]).write.parquet(f"{tmp_path}/commands.parquet")
+    ledger.write.parquet(f"{tmp_path}/ledger.parquet")
+    store = TableStore.fresh(spark, "continued")
+    jobs.replay_command_log(spark, str(tmp_path), store=store)
+    state = jobs.backfill_missing_status(spark, str(tmp_path), store=store).orderBy("player_id").collect()
+    assert [r.owner for r in state] == ["Reds", None] and store.versions("ledger") == [1, 2]
