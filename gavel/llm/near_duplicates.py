@@ -2,10 +2,13 @@
 
 Each text gets several short MinHash signatures, one per tree. A tree is a trie of
 its signatures: texts that share a long prefix are probably much alike. Prefixes are
-shortened step by step, only as far as the wanted recall needs. Under every shared
-prefix all texts are paired with the smallest one there, so the pairs grow with the
-number of texts and not with the square of a group. Pairs are verified on the whole
-shingle sets. Texts with equal sets are taken together first.
+shortened step by step, only as far as the wanted recall needs. Pairs are verified on
+the whole shingle sets. Texts with equal sets are taken together first.
+
+Under every shared prefix all texts are first paired with the smallest one there, so
+that a group of near copies joins up with few pairs. Where a prefix still holds several
+classes, such as texts that share boilerplate, the signatures of different classes are
+compared with each other in blocks, and pairs that look alike are verified as well.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from gavel.llm.shingles import mix, shingle_set
 from gavel.operators.components import connected_components
@@ -73,10 +76,15 @@ def near_duplicate_classes(
     sets = signed.where(F.col("same").isNotNull()).groupBy("same").agg(
         F.min("doc_id").alias("id"), F.min("signature").alias("signature")
     )
-    links = _verified(texts, _candidates(sets, shortest_prefix(similarity, recall)), similarity, words)
-    path = new_folder(spark, "links")
-    links.write.parquet(path)
-    links = spark.read.parquet(path)
+    shortest = shortest_prefix(similarity, recall)
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        path = new_folder(spark, "links")
+        _verified(texts, pairs, similarity, words).write.parquet(path)
+        return spark.read.parquet(path)
+
+    links = checked(_candidates(sets, shortest))
+    links = links.unionByName(checked(_pairs_across(sets, connected_components(links), shortest, similarity)))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
     found = sets.select("same", "id").join(connected_components(links), "id", "left").join(ends, "id", "left")
     return signed.select("doc_id", "same").distinct().join(found, "same", "left").select(
@@ -86,14 +94,18 @@ def near_duplicate_classes(
     )
 
 
-def _candidates(sets: DataFrame, shortest: int) -> DataFrame:
-    """Distinct pairs (a, b): a text and the smallest id under one of its prefixes."""
-    prefixes = F.array(*[
+def _prefixes(*lengths: int) -> Column:
+    """Hashes of the signature's prefixes of these lengths in every tree."""
+    return F.array(*[
         F.xxhash64(F.lit(tree), F.expr(f"substring(signature, {tree * DEPTH * 4 + 1}, {length * 4})"))
         for tree in range(TREES)
-        for length in (shortest, DEPTH)
+        for length in lengths
     ])
-    nodes = sets.select("id", F.explode(F.array_distinct(prefixes)).alias("node"))
+
+
+def _candidates(sets: DataFrame, shortest: int) -> DataFrame:
+    """Distinct pairs (a, b): a text and the smallest id under one of its prefixes."""
+    nodes = sets.select("id", F.explode(F.array_distinct(_prefixes(shortest, DEPTH))).alias("node"))
     shared = nodes.groupBy("node").agg(F.min("id").alias("b"), F.max("id").alias("top"))
     return (
         nodes.join(shared.where(F.col("b") < F.col("top")).select("node", "b"), "node")
@@ -103,6 +115,51 @@ def _candidates(sets: DataFrame, shortest: int) -> DataFrame:
     )
 
 
+def _pairs_across(
+    sets: DataFrame, classes: DataFrame, shortest: int, similarity: float, block_rows: int = 2048
+) -> DataFrame:
+    """Distinct pairs (a, b) under one prefix whose classes differ and whose signatures agree enough.
+
+    A crowded prefix is cut into blocks of about ``block_rows`` texts, and every two
+    blocks meet in a task of their own. The least agreement allows for three standard
+    errors of the estimate. Pairs with the smallest text of a prefix are known already.
+    """
+    size = TREES * DEPTH
+    enough = size * similarity - 3 * (size * similarity * (1 - similarity)) ** 0.5
+    nodes = (
+        sets.select("id", F.explode(F.array_distinct(_prefixes(shortest))).alias("node"))
+        .join(classes, "id", "left")
+        .withColumn("class", F.coalesce("component", "id"))
+    )
+    crowds = (
+        nodes.groupBy("node")
+        .agg(F.count("*").alias("n"), F.min("id").alias("known"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where((F.col("n") > 2) & (F.col("low") < F.col("high")))
+        .select("node", "known", F.ceil(F.col("n") / block_rows).alias("blocks"))
+    )
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    members = (
+        nodes.join(crowds, "node")
+        .where(F.col("id") != F.col("known"))
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("other", other)
+        .select("node", "id", "class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .join(sets.select("id", "signature"), "id")
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, classes, block = (rows[c].to_numpy() for c in ("id", "class", "block"))
+        signed = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), size)
+        within, found = rows["low"].iloc[0] == rows["high"].iloc[0], []
+        for at in range(len(rows)):
+            mates = np.flatnonzero((classes != classes[at]) & (ids < ids[at]) & (within | (block != block[at])))
+            alike = mates[(signed[mates] == signed[at]).sum(1) >= enough]
+            found.append(pd.DataFrame({"a": np.full(len(alike), ids[at]), "b": ids[alike]}))
+        return pd.concat(found)
+
+    return members.groupBy("node", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 

@@ -70,6 +70,17 @@ def test_a_crowded_group_of_near_copies_is_one_class(spark):
     assert {r.class_id for r in classes} == {0} and min(r.n_links for r in classes) >= 1
 
 
+def test_near_copies_are_found_among_texts_that_share_boilerplate(spark):
+    """Any two texts share three quarters of their shingles, but only two of a pair are near copies."""
+    common, rows = random_text(11, 216), []
+    for pair in range(150):
+        own = random_text(1000 + pair, 38).split()
+        changed = ["other" if n in (4, 12, 20, 28) else w for n, w in enumerate(own)]
+        rows += [(2 * pair, f"{common} {' '.join(own)}", "s"), (2 * pair + 1, f"{common} {' '.join(changed)}", "s")]
+    classes = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicate_classes(documents(spark, rows)).collect()}
+    assert classes == {n: (n - n % 2, 1) for n in range(300)}
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert shortest_prefix(0.99, 0.9) == 8
     assert shortest_prefix(0.8, 0.995) == 5
