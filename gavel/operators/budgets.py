@@ -174,3 +174,36 @@ def team_list_issues(teams: DataFrame, budgets: DataFrame, ledger: DataFrame) ->
     return issues.join(counts, "name", "left").select(
         "name", "issue", F.coalesce(F.col("players"), F.lit(0)).cast("long").alias("players")
     )
+
+
+def squad_changes(
+    moves: DataFrame, teams: DataFrame, budgets: DataFrame, default: int = DEFAULT_BUDGET
+) -> DataFrame:
+    """Per team: players before and after, gained and lost, money spent and left.
+
+    ``moves`` has one row per player: owner_before, owner and auction_price. Listed
+    teams appear even if they never owned anybody. A player who ends where they
+    began counts as neither gained nor lost.
+    """
+    moved = (~F.col("owner_before").eqNullSafe(F.col("owner"))).cast("long")
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    names = ("players_before", "gained", "lost", "players_after", "spent")
+
+    def entry(team, *values):
+        return F.struct(team.alias("team"), *[v.alias(n) for v, n in zip(values, names)])
+
+    price = F.coalesce(F.col("auction_price"), none)
+    sides = F.array(
+        entry(F.col("owner_before"), one, none, moved, none, none),
+        entry(F.col("owner"), none, moved, none, one, price),
+    )
+    listed = teams.select(F.col("team_name").alias("team"), *[none.alias(n) for n in names])
+    return (
+        moves.select(F.inline(sides))
+        .unionByName(listed)
+        .where(F.col("team").isNotNull())
+        .groupBy("team")
+        .agg(*[F.sum(n).alias(n) for n in names])
+        .join(budget_of(budgets, default), "team", "left")
+        .select("team", *names, (F.coalesce(F.col("budget"), F.lit(default)) - F.col("spent")).alias("remaining"))
+    )

@@ -199,3 +199,20 @@ def load_late_registrations(registrations: DataFrame, ledger: DataFrame) -> Data
     if "points" in ledger.columns:
         new = new.withColumn("points", points_expr(new.columns))
     return ledger.unionByName(new, allowMissingColumns=True)
+
+
+def audit_ledger(ledger: DataFrame, log: DataFrame) -> DataFrame:
+    """Players whose stored owner, price or status the log does not explain.
+
+    The log is applied to the same players, all unsold and 'regular'. One row per
+    player with a difference: stored values next to the expected ones. Null equals
+    null only, and text compares exactly.
+    """
+    pairs = {"owner": "expected_owner", "auction_price": "expected_price", "auction_status": "expected_status"}
+    stored = ledger.select("player_id", *[F.col(c).alias(f"stored_{c}") for c in pairs])
+    expected = replay_command_log(reset_auction(stored), log)
+    same = [F.col(f"stored_{c}").eqNullSafe(F.col(c)) for c in pairs]
+    return expected.where(~(same[0] & same[1] & same[2])).select(
+        "player_id",
+        *[column for c, name in pairs.items() for column in (F.col(f"stored_{c}").alias(c), F.col(c).alias(name))],
+    )

@@ -9,6 +9,7 @@ the fitted model is a handful of coefficients.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -67,3 +68,29 @@ def sale_price_model(ledger: DataFrame, reg_param: float = 0.0) -> DataFrame:
     model = fit_price_model(training_rows(ledger), reg_param)
     unsold = ledger.where(F.col("owner").isNull())
     return predict_prices(model, unsold)
+
+
+def weights_from_sales(ledger: DataFrame) -> DataFrame:
+    """The attribute weights that fit the prices paid best, next to those in use.
+
+    Least squares over all rows with owner and price, without a base price. Of equally
+    good solutions the smallest is taken, so a value nobody sold has gets 0. Spark
+    reduces the sales to one row per combination of scored values, of which there are
+    a few thousand at most whatever the number of players; only these are solved here.
+    """
+    pairs = [(c, v, w) for c, weights in DEFAULT_WEIGHTS.items() for v, w in weights.items()]
+    scored = [F.when(F.col(c).isin(*DEFAULT_WEIGHTS[c]), F.col(c)).alias(c) for c in CATEGORIES]
+    combinations = (
+        ledger.where(F.col("owner").isNotNull() & F.col("auction_price").isNotNull())
+        .groupBy(*scored)
+        .agg(F.count("*").alias("n"), F.avg("auction_price").alias("price"))
+        .orderBy(*CATEGORIES)
+        .collect()
+    )
+    holds = np.array([[r[c] == v for c, v, _ in pairs] for r in combinations], float).reshape(-1, len(pairs))
+    n, price = (np.array([r[c] for r in combinations], float) for c in ("n", "price"))
+    paid = np.linalg.pinv(holds * np.sqrt(n)[:, None]) @ (price * np.sqrt(n))
+    rows = [(*pair, int(sales), float(w)) for pair, sales, w in zip(pairs, n @ holds, paid)]
+    return ledger.sparkSession.createDataFrame(
+        rows, "column string, value string, current_weight long, sales long, paid_weight double"
+    )

@@ -135,6 +135,29 @@ def team_list_issues(spark, data_dir):
     )
 
 
+def close_auction_day(spark, data_dir, store: TableStore | None = None):
+    """Apply the day's log and store all results; return how each team's squad changed.
+
+    Stores the actions set aside, the new ledger, the rosters of all listed teams and
+    the ranked list of players, the last two also as folders and as a CSV file.
+    """
+    from gavel.sources.rosters import write_rosters
+
+    store = store or TableStore.fresh(spark, "closed-day")
+    before, commands = _current_ledger(spark, data_dir, store), _t(spark, data_dir, "commands")
+    teams = _t(spark, data_dir, "teams")
+    store.overwrite(quality.validate_commands(commands, before), "quarantine")
+    played = ledger_ops.replay_command_log(before.withColumn("owner_before", F.col("owner")), commands)
+    played = store.overwrite(played, "moves")
+    ledger = store.overwrite(played.drop("owner_before"), "ledger")
+    rosters = store.overwrite(listings.team_rosters(ledger, teams), "team_rosters")
+    write_rosters(rosters, teams, new_folder(spark, "roster-folders"))
+    ranked = store.overwrite(listings.leaderboard(ledger), "players_list")
+    path = new_folder(spark, "players-list-csv") + "/players_list.csv"
+    csvio.write_single_csv(ranked, path, csvio.PLAYERS_LIST_HEADERS, [F.col("row_no")])
+    return budgets.squad_changes(played, teams, _t(spark, data_dir, "budgets"))
+
+
 def roster_limits(spark, data_dir, max_players: int = 15):
     """Teams with too many players, or without a wicket keeper or a bowler."""
     return reports.roster_limits(_t(spark, data_dir, "ledger"), _t(spark, data_dir, "teams"), max_players)
@@ -162,6 +185,25 @@ def draw_history(spark, data_dir):
     return check_draws(_t(spark, data_dir, "past_log"), _t(spark, data_dir, "past_ledger"))
 
 
+def audit_past_ledger(spark, data_dir):
+    """Last season's players whose stored state its log does not explain."""
+    return ledger_ops.audit_ledger(_t(spark, data_dir, "past_ledger"), _t(spark, data_dir, "past_log"))
+
+
+def weights_from_sales(spark, data_dir):
+    """Attribute weights that would have matched last season's prices."""
+    from gavel.operators.pricing import weights_from_sales as fit
+
+    return fit(_t(spark, data_dir, "past_ledger"))
+
+
+def link_people(spark, data_dir):
+    """Sign-ups and last season's players, each with the first record of its person."""
+    from gavel.operators.people import link_people as link
+
+    return link(_t(spark, data_dir, "registrations"), _t(spark, data_dir, "past_ledger"))
+
+
 def tier_sizes(spark, data_dir):
     return draw.tier_sizes(_t(spark, data_dir, "ledger"))
 

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("registrations", "ledger", "commands", "bids", "teams", "budgets")
+TABLES = ("registrations", "ledger", "commands", "bids", "teams", "budgets", "past_ledger", "past_log")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gavel.operators import history, ledger as ledger_ops, reports, scoring
 from gavel.operators.components import connected_components
 from gavel.operators.dominance import overtake_counts
+from gavel.operators.people import link_people
+from gavel.operators.pricing import weights_from_sales
 from gavel.operators.running import hash_range, running_total
 from gavel.operators.sequence import number_rows
 from gavel.plans import jobs
@@ -149,3 +151,35 @@ def test_ledger_jobs_continue_from_a_store(spark, tmp_path):
     jobs.replay_command_log(spark, str(tmp_path), store=store)
     state = jobs.backfill_missing_status(spark, str(tmp_path), store=store).orderBy("player_id").collect()
     assert [r.owner for r in state] == ["Reds", None] and store.versions("ledger") == [1, 2]
+
+
+def test_people_are_linked_by_name_and_flat_or_phone(spark):
+    """Names and numbers are made up for this test."""
+    schema = "player_id long, name string, flat_no long, phone string"
+    past = [(5, "Ann  Lee ", 12, None), (9, "Bob", None, "555-000 1111 / +91 555 000 2222"), (11, " ", 12, "5550001111")]
+    current = [(1, "ann\tlee", 12, "555 000 3333"), (2, "ANN LEE", 40, "0555-000-3333"), (5, "bob", 7, "5550002222"),
+               (6, "Bób", 7, "5550002222"), (7, None, 12, None), (8, "Ann Lee", None, "12/34")]
+    got = link_people(spark.createDataFrame(current, schema), spark.createDataFrame(past, schema)).collect()
+    people = {(r.season, r.player_id): (r.first_season, r.first_player_id, r.records) for r in got}
+    assert len(got) == 9 and people == {
+        ("past", 5): ("past", 5, 3), ("current", 1): ("past", 5, 3), ("current", 2): ("past", 5, 3),
+        ("past", 9): ("past", 9, 2), ("current", 5): ("past", 9, 2), ("past", 11): ("past", 11, 1),
+        ("current", 6): ("current", 6, 1), ("current", 7): ("current", 7, 1), ("current", 8): ("current", 8, 1),
+    }
+
+
+def test_weights_that_match_the_prices(spark):
+    def sold(position, keeper, price, owner="Reds"):
+        return (position, "any", None, None, None, keeper, owner, price)
+
+    rows = [sold("Opener", "Yes", 150), sold("Opener", "No", 110), sold("Finisher", "Yes", 70), sold("Finisher", None, 20),
+            sold("Opener", None, 100), sold("Opener", "Yes", 9999, None), sold("Opener", "Yes", None)]
+    schema = ("position string, skill string, batting_level string, bowling_level string, bowler_type string, "
+              "wicket_keeper string, owner string, auction_price long")
+    ledger = spark.createDataFrame(rows, schema)
+    got = {(r.column, r.value): (r.sales, round(r.paid_weight, 6)) for r in weights_from_sales(ledger).collect()}
+    assert len(got) == 19 and {k: v for k, v in got.items() if v != (0, 0)} == {
+        ("position", "Opener"): (3, 100), ("position", "Finisher"): (2, 20),
+        ("wicket_keeper", "Yes"): (2, 50), ("wicket_keeper", "No"): (1, 10),
+    }
+    assert {r.paid_weight for r in weights_from_sales(ledger.limit(0)).collect()} == {0}
