@@ -84,16 +84,35 @@ def near_duplicate_classes(
         return spark.read.parquet(path)
 
     links = checked(_candidates(sets, shortest))
-    links = links.unionByName(checked(_pairs_across(sets, connected_components(links), shortest, similarity)))
+    classes = connected_components(links)
+    across = checked(_pairs_across(sets, classes, shortest, similarity))
+    links = links.unionByName(across)
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
-    found = sets.select("same", "id").join(connected_components(links), "id", "left").join(ends, "id", "left")
+    found = _joined(sets.select("same", "id"), classes, across).join(ends, "id", "left")
     return signed.select("doc_id", "same").distinct().join(found, "same", "left").select(
         "doc_id",
-        F.coalesce("component", "id", "doc_id").alias("class_id"),
+        F.coalesce("class", "doc_id").alias("class_id"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
     )
 
 
+def _joined(sets: DataFrame, classes: DataFrame, across: DataFrame) -> DataFrame:
+    """``sets`` with the class of each id, after the links ``across`` have joined classes."""
+    first, second = (
+        classes.select(F.col("id").alias(end), F.col("component").alias(f"class_{end}")) for end in "ab"
+    )
+    between = across.join(first, "a", "left").join(second, "b", "left").select(
+        F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")
+    )
+    larger = connected_components(between).select(F.col("id").alias("own"), F.col("component").alias("larger"))
+    return (
+        sets.join(classes, "id", "left")
+        .withColumn("own", F.coalesce("component", "id"))
+        .join(larger, "own", "left")
+        .select(*sets.columns, F.coalesce("larger", "own").alias("class"))
+    )
+
+
 def _prefixes(*lengths: int) -> Column:
     """Hashes of the signature's prefixes of these lengths in every tree."""
     return F.array(*[
