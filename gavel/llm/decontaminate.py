@@ -4,6 +4,9 @@ Every word is put into template form: numbers, capitalised words and units becom
 typed placeholders. Runs of template words are hashed and joined between benchmark
 and documents. A hit counts only if the placeholders were filled consistently: what
 stands for one value of the question must be one value in the document.
+
+Runs of the words themselves, in any letter case, are joined as well. A long enough run
+of equal words is a copy whatever the words around it are.
 """
 
 from __future__ import annotations
@@ -40,9 +43,26 @@ def template_of(words: Column) -> Column:
     )
 
 
-def _windows(template: Column, width: int) -> Column:
-    starts = F.when(F.size(template) >= width, F.sequence(F.lit(1), F.size(template) - width + 1))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, width)))
+def without_case(words: Column) -> Column:
+    """The words in lower case, with 'ss' for 'ß', whose capital form is 'SS'."""
+    return F.transform(words, lambda w: F.replace(F.lower(w), F.lit("ß"), F.lit("ss")))
+
+
+def _windows(rows: DataFrame, width: int) -> DataFrame:
+    """``rows`` with ``words`` replaced by one row per run of ``width`` words and form.
+
+    ``literal`` tells the words themselves from their template; ``at`` counts from 0.
+    """
+    forms = F.array(
+        F.struct(F.lit(False).alias("literal"), template_of(F.col("words")).alias("form")),
+        F.struct(F.lit(True).alias("literal"), without_case(F.col("words")).alias("form")),
+    )
+    form, others = F.col("form"), [c for c in rows.columns if c != "words"]
+    starts = F.when(F.size(form) >= width, F.sequence(F.lit(1), F.size(form) - width + 1))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(form, i, width)))
+    return rows.select(*others, F.inline(forms)).select(
+        *others, "literal", "form", F.posexplode(hashes).alias("at", "hash")
+    )
 
 
 def _is_slot(word: Column) -> Column:
@@ -56,49 +76,69 @@ def _consistent(item: Column, doc: Column) -> Column:
     return F.size(F.array_distinct(slots)) == F.size(F.array_distinct(F.transform(slots, lambda p: p["a"])))
 
 
+def _longest_equal_run(item: Column, doc: Column) -> Column:
+    """The most words in a row that are equal in aligned words, in any letter case."""
+    none = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def step(state: Column, same: Column) -> Column:
+        run = F.when(same, state["run"] + 1).otherwise(0)
+        return F.struct(run.alias("run"), F.greatest(state["best"], run).alias("best"))
+
+    same = F.zip_with(without_case(item), without_case(doc), lambda a, b: F.coalesce(a == b, F.lit(False)))
+    return F.aggregate(same, none, step, lambda state: state["best"])
+
+
 def find_benchmark_copies(
     docs: DataFrame, benchmark: DataFrame, width: int = 8, min_words: int = 13
 ) -> DataFrame:
     """One row per document and benchmark item it contains: doc_id, item_id, words.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text. ``words`` counts
-    the item's words found in runs of ``width`` or more. An item counts from
-    ``min_words`` on, or from all its words if it has fewer. Runs of mostly
-    placeholders are no evidence and are left out, as are items of fewer than
-    ``width`` words. Null texts contain nothing. Rows that share doc_id and text
-    give one result.
+    the item's words found in runs of ``width`` or more, or in one run of equal words if
+    that is more. An item counts from ``min_words`` on, or from all its words if it has
+    fewer. Re-worded runs of mostly placeholders are no evidence and are left out, as are
+    items of fewer than ``width`` words. Null texts contain nothing. Rows that share
+    doc_id and text give one result.
     """
-    items = (
-        benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
-        .withColumn("template", template_of(F.col("item_words")))
-    )
-    literal = F.expr(
-        f"size(filter(slice(template, item_at + 1, {width}), w -> w not in ('{NUMBER}', '{NAME}', '{UNIT}')))"
-    )
+    items = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
+    fixed = F.expr(f"size(filter(slice(form, at + 1, {width}), w -> w not in ('{NUMBER}', '{NAME}', '{UNIT}')))")
     wanted = (
-        items.select("item_id", "template", F.posexplode(_windows(F.col("template"), width)).alias("item_at", "hash"))
-        .where(literal > width // 2)
-        .select("item_id", "item_at", "hash")
+        _windows(items, width)
+        .where(F.col("literal") | (fixed > width // 2))
+        .select("item_id", "literal", F.col("at").alias("item_at"), "hash")
     )
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    changed_at = F.when(~F.col("literal"), F.col("item_at"))
     runs = (
-        keyed.withColumn("template", template_of(words_of(F.col("text"))))
-        .select("key", F.posexplode(_windows(F.col("template"), width)).alias("doc_at", "hash"))
-        .join(wanted, "hash")
+        _windows(keyed.select("key", words_of(F.col("text")).alias("words")), width)
+        .select("key", "literal", F.col("at").alias("doc_at"), "hash")
+        .join(wanted, ["literal", "hash"])
         .groupBy("key", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-        .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"), F.countDistinct("item_at").alias("n"))
-        .join(items.select("item_id", "item_words"), "item_id")
-    )
-    length = F.col("last") - F.col("first") + width
-    checked = keyed.join(runs, "key").where(
-        _consistent(
-            F.slice("item_words", F.col("first") + 1, length),
-            F.slice(words_of(F.col("text")), F.col("first") + F.col("shift") + 1, length),
+        .agg(
+            F.min("item_at").alias("first"),
+            F.max("item_at").alias("last"),
+            F.min(changed_at).alias("first_changed"),
+            F.max(changed_at).alias("last_changed"),
+            F.countDistinct(changed_at).alias("n"),
         )
+        .join(items.withColumnRenamed("words", "item_words"), "item_id")
     )
+
+    def aligned(first: str, last: str) -> tuple[Column, Column]:
+        length = F.col(last) - F.col(first) + width
+        return (
+            F.slice("item_words", F.col(first) + 1, length),
+            F.slice("doc_words", F.col(first) + F.col("shift") + 1, length),
+        )
+
+    changed = F.when((F.col("n") > 0) & _consistent(*aligned("first_changed", "last_changed")), F.col("n") + width - 1)
     return (
-        checked.groupBy("doc_id", "key", "item_id", F.size("item_words").alias("item_size"))
-        .agg(F.max(F.least(length, F.col("n") + width - 1)).alias("words"))
+        keyed.join(runs, "key")
+        .withColumn("doc_words", words_of(F.col("text")))
+        .select(
+            "doc_id", "item_id", F.size("item_words").alias("item_size"),
+            F.greatest(changed, _longest_equal_run(*aligned("first", "last"))).alias("words"),
+        )
         .where(F.col("words") >= F.least(F.lit(min_words), F.col("item_size")))
         .groupBy("doc_id", "item_id")
         .agg(F.max("words").cast("long").alias("words"))

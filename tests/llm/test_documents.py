@@ -98,11 +98,29 @@ def test_changed_numbers_names_and_units_are_still_a_leak(spark):
             (4, twice.format(8, 8), "a"), (5, twice.format(8, 9), "a"), (6, question.format(a=3, b=12, c="Tom"), "a")]
     docs = documents(spark, rows)
     found = find_benchmark_copies(docs, benchmark.unionByName(more)).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (4, 4), (6, 1)}
+    # document 5 fills the numbers with two values, but repeats 13 words in a row after them
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (4, 4), (5, 4), (6, 1)}
     left = drop_contaminated(docs, benchmark)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, 3, None, 4, 5}
 
 
+def test_values_that_contradict_each_other_are_no_leak(spark):
+    """No 13 words in a row are equal here, so that the values alone decide. The question is made up."""
+    question = "Near the open window the tall girl gave {} pens and {} pens to her friend before the rain"
+    benchmark = spark.createDataFrame([(1, question.format(5, 5))], "item_id long, text string")
+    docs = documents(spark, [(1, question.format(8, 8), "a"), (2, question.format(8, 9), "a")])
+    assert [r.doc_id for r in find_benchmark_copies(docs, benchmark).collect()] == [1]
+
+
+def test_a_question_copied_in_another_letter_case_is_a_leak(spark):
+    """The questions are made up for this test."""
+    question = "Die große Katze von Anna De Vries sprang am Montag über 3 alte Zäune und lief nach Hause"
+    benchmark = spark.createDataFrame([(1, question), (2, random_text(6, 9))], "item_id long, text string")
+    texts = [question.upper(), f"und {question.lower()} dann", random_text(6, 9).upper(), " ".join(question.upper().split()[:12])]
+    found = find_benchmark_copies(documents(spark, [(n, t, "a") for n, t in enumerate(texts)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.words) for r in found} == {(0, 1, 18), (1, 1, 18), (2, 2, 9)}
+
+
 def test_targets_share_what_small_sources_cannot_use(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in source_targets(sizes).collect()}
