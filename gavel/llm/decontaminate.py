@@ -2,7 +2,7 @@
 
 Every word is put into template form: numbers, capitalised words and units become
 typed placeholders. Runs of template words are hashed and joined between benchmark
-and documents. A hit counts only if the placeholders were filled consistently: what
+and documents. A stretch counts only if its placeholders were filled consistently: what
 stands for one value of the question must be one value in the document.
 
 Runs of the words themselves, in any letter case, are joined as well. A long enough run
@@ -11,6 +11,8 @@ of equal words is a copy whatever the words around it are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from gavel.llm.columns import free_names
@@ -69,11 +71,41 @@ def _is_slot(word: Column) -> Column:
     return word.isin(NUMBER, NAME, UNIT)
 
 
-def _consistent(item: Column, doc: Column) -> Column:
-    """Whether aligned words fill each value of a placeholder with one value only."""
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _most_consistent(item: Column, doc: Column, found_at: Column, width: int) -> Column:
+    """The most words that matching runs cover in a stretch without a contradiction.
+
+    ``item`` and ``doc`` are aligned words, ``found_at`` the places in them where ``width``
+    words have equal templates. Two places contradict each other if they hold one value
+    in the item and two in the document; a stretch never has both. Null without runs.
+    """
     pairs = F.zip_with(item, doc, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    slots = F.filter(pairs, lambda p: _is_slot(F.element_at(template_of(F.array(p["a"])), 1)))
-    return F.size(F.array_distinct(slots)) == F.size(F.array_distinct(F.transform(slots, lambda p: p["a"])))
+    slots = F.filter(
+        F.transform(pairs, lambda p, at: F.struct(at.alias("at"), p["a"].alias("a"), p["b"].alias("b"))),
+        lambda s: _is_slot(template_of(F.array(s["a"]))[0]),
+    )
+
+    def contradictions(slots: Column) -> Column:
+        def first_after(s: Column) -> Column:
+            odd = F.filter(slots, lambda t: (t["at"] > s["at"]) & (t["a"] == s["a"]) & (t["b"] != s["b"]))
+            return F.struct(s["at"].alias("one"), F.array_min(F.transform(odd, lambda t: t["at"])).alias("other"))
+
+        return F.filter(F.transform(slots, first_after), lambda c: c["other"].isNotNull())
+
+    def longest(odd: Column) -> Column:
+        def covered(before: Column) -> Column:
+            stop = F.array_min(F.transform(F.filter(odd, lambda c: c["one"] > before), lambda c: c["other"]))
+            inside = lambda at: (at > before) & (stop.isNull() | (at + width <= stop))
+            n = F.size(F.filter(found_at, inside))
+            return F.when(n > 0, n + width - 1)
+
+        return F.array_max(F.transform(F.concat(F.array(F.lit(-1)), F.transform(odd, lambda c: c["one"])), covered))
+
+    return _with(_with(slots, contradictions), longest)
 
 
 def _longest_equal_run(item: Column, doc: Column) -> Column:
@@ -119,7 +151,7 @@ def find_benchmark_copies(
             F.max("item_at").alias("last"),
             F.min(changed_at).alias("first_changed"),
             F.max(changed_at).alias("last_changed"),
-            F.countDistinct(changed_at).alias("n"),
+            F.collect_set(changed_at).alias("changed_at"),
         )
         .join(items.withColumnRenamed("words", "item_words"), "item_id")
     )
@@ -131,7 +163,8 @@ def find_benchmark_copies(
             F.slice("doc_words", F.col(first) + F.col("shift") + 1, length),
         )
 
-    changed = F.when((F.col("n") > 0) & _consistent(*aligned("first_changed", "last_changed")), F.col("n") + width - 1)
+    found_at = F.transform("changed_at", lambda at: at - F.col("first_changed"))
+    changed = _most_consistent(*aligned("first_changed", "last_changed"), found_at, width)
     return (
         keyed.join(runs, "key")
         .withColumn("doc_words", words_of(F.col("text")))

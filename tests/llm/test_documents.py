@@ -112,6 +112,19 @@ def test_values_that_contradict_each_other_are_no_leak(spark):
     assert [r.doc_id for r in find_benchmark_copies(docs, benchmark).collect()] == [1]
 
 
+def test_one_odd_value_does_not_hide_the_rest_of_a_copy(spark):
+    """No 13 words in a row are equal, but all values agree up to the last name. The question is made up.
+
+    Its first two words stand only in runs of mostly placeholders, so they do not count.
+    """
+    question = ("On day {} the baker Anna sold {} loaves to the people of the small town and kept {} loaves "
+                "for the poor while her uncle counted {} coins behind the shop with {}")
+    benchmark = spark.createDataFrame([(1, question.format(2, 30, 4, 50, "Anna"))], "item_id long, text string")
+    texts = [question.format(3, 40, 5, 60, "Anna"), question.format(3, 40, 5, 60, "Maria")]
+    found = find_benchmark_copies(documents(spark, [(n, t, "a") for n, t in enumerate(texts)]), benchmark).collect()
+    assert {(r.doc_id, r.words) for r in found} == {(0, 32), (1, 31)}
+
+
 def test_a_question_copied_in_another_letter_case_is_a_leak(spark):
     """The questions are made up for this test."""
     question = "Die große Katze von Anna De Vries sprang am Montag über 3 alte Zäune und lief nach Hause"
