@@ -14,6 +14,7 @@ from gavel.llm.language import detect_language, train_tagger
 from gavel.llm.main_text import extract_main_text
 from gavel.llm.mixing import queue_documents
 from gavel.llm.near_duplicates import near_duplicate_classes
+from gavel.llm.packing import pack_documents, read_vocabulary
 from gavel.llm.quality import score_quality, train_quality
 from gavel.llm.repeated_text import repeated_passages
 from gavel.llm.sharding import interleave_shards
@@ -112,3 +113,11 @@ def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).select(
         "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars")
     )
+
+
+def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1024 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pack_documents(docs, read_vocabulary()).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
