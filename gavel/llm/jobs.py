@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from gavel.llm.columns import word_count
 from gavel.llm.decontaminate import find_benchmark_copies
 from gavel.llm.language import detect_language, train_tagger
+from gavel.llm.lexical_search import rank_documents
 from gavel.llm.main_text import extract_main_text
 from gavel.llm.mixing import queue_documents
 from gavel.llm.near_duplicates import near_duplicate_classes
@@ -121,3 +122,9 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(docs, read_vocabulary()).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted words."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return rank_documents(docs.select("doc_id", "text"), benchmark)
