@@ -30,7 +30,7 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("latin-1", "replace").translate(_LETTERS).split()
 
 
-def count_words(docs: DataFrame, least_letters: int = 1, most_held: int = 500_000) -> DataFrame:
+def count_words(docs: DataFrame, least_letters: int = 1, most_held: int = 100_000) -> DataFrame:
     """(word, n) over the ``text`` column; a task adds up ``most_held`` different words at a time."""
 
     def counted(held: Counter) -> pd.DataFrame:
@@ -50,6 +50,13 @@ def count_words(docs: DataFrame, least_letters: int = 1, most_held: int = 500_00
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def in_slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that what is made of them stays small too."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def _by_length(batch: pd.DataFrame) -> Iterator[tuple[int, pd.Index, np.ndarray]]:
     """Rows of equal word length, with their letters as one array."""
     for length, rows in batch.groupby(batch["word"].str.len()):

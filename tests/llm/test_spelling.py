@@ -64,7 +64,7 @@ def test_full_filters_lose_nothing(spark):
 
 def test_counts_do_not_depend_on_what_a_task_holds(spark):
     docs = spark.createDataFrame([("one two",), ("Two three two",)] * 20, "text string").coalesce(1)
-    for most_held in (1, 500_000):
+    for most_held in (1, 100_000):
         got = {r.word: r.n for r in count_words(docs, most_held=most_held).collect()}
         assert got == {"one": 20, "two": 60, "three": 20}
 
