@@ -129,6 +129,11 @@ def ownership_changes(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
+def sales_in_time(commands: DataFrame) -> DataFrame:
+    """Used sells and undos that set their player's owner when they were issued."""
+    return _in_time(_sales_and_undos(commands), commands)
+
+
 def _in_time(events: DataFrame, commands: DataFrame) -> DataFrame:
     """The events that set their player's state when they were issued.
 
@@ -140,7 +145,7 @@ def _in_time(events: DataFrame, commands: DataFrame) -> DataFrame:
     return later.where(in_time).drop("_next_issue")
 
 
-def _spend_deltas(ledger: DataFrame, commands: DataFrame, events: DataFrame) -> DataFrame:
+def spend_deltas(ledger: DataFrame, commands: DataFrame, events: DataFrame) -> DataFrame:
     """``team, seq, issued_at, spend_delta, owned_delta`` for every ownership move.
 
     A sell or undo takes the player's previous price (nulls count as 0) off
@@ -201,7 +206,7 @@ def budget_breach_events(
     ledger: DataFrame, commands: DataFrame, budgets: DataFrame, default: int = DEFAULT_BUDGET
 ) -> DataFrame:
     """Per team, the first point at which its replayed spend exceeds its budget."""
-    deltas = _spend_deltas(ledger, commands, _sales_and_undos(commands)).checkpoint()
+    deltas = spend_deltas(ledger, commands, _sales_and_undos(commands)).checkpoint()
     cum = running_sum(deltas, ["team"], "seq", "spend_delta", "_cum", stats=_seq_stats(commands))
     start = _start_spend(ledger)
     budget = budgets.select(
@@ -251,7 +256,7 @@ def team_spend_timeline(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     n_hours = hours.agg(F.count(F.lit(1))).scalar()
 
     hourly = (
-        _spend_deltas(ledger, commands, _in_time(_sales_and_undos(commands), commands))
+        spend_deltas(ledger, commands, sales_in_time(commands))
         .withColumn("hour", hour_of("issued_at"))
         .groupBy("team", "hour")
         .agg(F.sum("spend_delta").alias("spend_delta"), F.sum("owned_delta").alias("owned_delta"))

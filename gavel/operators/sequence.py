@@ -159,6 +159,29 @@ def running_sum(
     )
 
 
+def totals_at(
+    steps: DataFrame, moments: DataFrame, key: str, at: str, values: Sequence[str], stats: Column | None = None
+) -> DataFrame:
+    """One row per distinct (key, at) of ``steps`` and ``moments``: the sums of ``values``
+    over all steps of that key up to and including that place. Neither may be null.
+    """
+    none = [F.lit(0).cast("long").alias(v) for v in values]
+    places = (
+        steps.select(key, at, *values)
+        .unionByName(moments.select(key, at, *none))
+        .groupBy(key, at)
+        .agg(*[F.sum(v).alias(v) for v in values])
+        .withColumn(_B, _bucket_expr(moments, at, None, stats))
+    )
+    within = Window.partitionBy(key, _B).orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = places.groupBy(key, _B).agg(*[F.sum(v).alias(v) for v in values]).select(
+        key, _B, *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values]
+    )
+    inside = places.select(key, at, _B, *[F.sum(v).over(within).alias(v) for v in values])
+    return inside.join(carried, [key, _B]).select(key, at, *[(F.col(v) + F.col(f"_before_{v}")).alias(v) for v in values])
+
+
 def latest_before(
     df: DataFrame,
     keys: Sequence[str],

@@ -24,6 +24,8 @@ from gavel.operators import (
     reports,
     scoring,
 )
+from gavel.operators.placed_bids import judge_when_placed
+from gavel.operators.settlement import settle_in_order
 from gavel.schemas import AUCTION_COLUMNS, REGISTRATIONS_SCHEMA
 from gavel.sources import csvio, seeding
 from gavel.sources.store import TableStore, new_folder
@@ -316,6 +318,22 @@ def settle_bids(spark, data_dir):
     return checked
 
 
+def settle_bids_sequential(spark, data_dir, store: TableStore | None = None):
+    """Settle bids one after another; store the outcome of each and the final ledger."""
+    ledger = _current_ledger(spark, data_dir, store)
+    store = store or TableStore.fresh(spark, "settled-in-order")
+    settled = store.overwrite(
+        settle_in_order(_t(spark, data_dir, "bids"), ledger, _t(spark, data_dir, "budgets")), "settled_bids"
+    )
+    store.overwrite(bid_ops.accept_valid_bids(ledger, settled.withColumnRenamed("accepted", "is_valid")), "ledger")
+    return settled.select("bid_id", "accepted", "remaining_before")
+
+
+def bids_when_placed(spark, data_dir):
+    """Each bid judged by the ledger and the budgets of the moment it was placed."""
+    return judge_when_placed(*[_t(spark, data_dir, name) for name in ("bids", "ledger", "commands", "budgets")])
+
+
 def bid_validity_by_team(spark, data_dir):
     return bid_ops.bid_validity_by_team(_checked(spark, data_dir))
 
