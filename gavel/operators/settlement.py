@@ -38,7 +38,8 @@ def settle_in_order(
     ``remaining_before`` is what the team has left before the bid; null without a team.
     ``at_once`` bids at most are settled one by one in a single task.
     """
-    spark, width = bids.sparkSession, order_stats(bids.select("bid_id"), "bid_id")
+    spark = bids.sparkSession
+    width = F.lit(spark.range(1).select(order_stats(bids.select("bid_id"), "bid_id")).first()[0])
     distinct = bids.dropDuplicates(["bid_id"]).select("bid_id", "player_id", "team", "price")
     start = team_remaining(ledger, budgets, distinct, default).withColumnRenamed("remaining", "start")
     owners = ledger.where(F.col("owner").isNotNull()).select(

@@ -503,9 +503,18 @@ def run_ledger_stream(spark, data_dir, store: TableStore | None = None, checkpoi
 
 def stream_ledger(spark, data_dir):
     """Ledger kept current by the action-log stream."""
-    from gavel.streaming.ledger_stream import read_ledger
+    return _state(run_ledger_stream(spark, data_dir).read("ledger"))
 
-    return _state(read_ledger(run_ledger_stream(spark, data_dir)))
+
+def stream_draw_pool(spark, data_dir):
+    """Pool of the next draw, kept current by the action-log stream."""
+    from gavel.streaming.ledger_stream import read_pool, start_pool_stream
+    from gavel.streaming.sources import command_stream
+
+    store, checkpoint = _stream_paths(spark, "pool-stream")
+    log = command_stream(spark, f"{data_dir}/commands*.parquet")
+    _await(start_pool_stream(_t(spark, data_dir, "ledger"), log, store, checkpoint))
+    return read_pool(store)
 
 
 def stream_team_summary(spark, data_dir):

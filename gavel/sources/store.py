@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -130,6 +131,8 @@ class TableStore:
         return f"{self._table_dir(table)}/v{versions[-1]}"
 
     def read(self, table: str) -> DataFrame:
+        if self.exists(self._listing(table)):
+            return self.read_parts(table)
         path = self.current_path(table)
         if path is None:
             raise FileNotFoundError(f"table {table!r} has no snapshot in {self.root}")
@@ -181,6 +184,44 @@ class TableStore:
             raise FileNotFoundError(f"table {table!r} has no snapshot before v{version}")
         return self.spark.read.parquet(f"{self._table_dir(table)}/v{older[-1]}")
 
+    def put_parts(self, df: DataFrame, table: str, version: int, parts: Iterable[int]) -> None:
+        """Write snapshot ``version`` of a table kept in parts, exactly once.
+
+        The rows of ``df``, which names the part of each in a column ``part``, replace
+        all rows of ``parts``. Other parts stay as they are and are not copied: the
+        snapshot lists which version holds each part.
+        """
+        listing = self._listing(table)
+        if self._fs.exists(f"{self._table_dir(listing)}/v{version}/_SUCCESS"):
+            return
+        if not self._fs.exists(f"{self._table_dir(table)}/_schema/_SUCCESS"):
+            df.drop("part").limit(0).write.mode("overwrite").parquet(f"{self._table_dir(table)}/_schema")
+        path = f"{self._table_dir(table)}/parts-v{version}"
+        df.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+        written = {int(n.removeprefix("part=")): version for n in self._fs.list_names(path) if n.startswith("part=")}
+        held = {p: v for p, v in self._parts(table, version).items() if p not in set(parts)} | written
+        rows = self.spark.createDataFrame(list(held.items()), "part int, version long").coalesce(1)
+        rows.write.mode("overwrite").parquet(f"{self._table_dir(listing)}/v{version}")
+
+    def read_parts(self, table: str, parts: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some parts, or of all, as the newest snapshot (older than ``before``) holds them."""
+        held = self._parts(table, before)
+        wanted = held.keys() if parts is None else held.keys() & set(parts)
+        root = self._table_dir(table)
+        paths = [f"{root}/parts-v{held[p]}/part={p}" for p in sorted(wanted)] or [f"{root}/_schema"]
+        return self.spark.read.parquet(*paths)
+
+    @staticmethod
+    def _listing(table: str) -> str:
+        return f"{table}-parts"
+
+    def _parts(self, table: str, before: int | None) -> dict[int, int]:
+        """The version that holds each part, in the newest snapshot older than ``before``."""
+        versions = [v for v in self._committed(self._listing(table)) if before is None or v < before]
+        if not versions:
+            return {}
+        return {r["part"]: r["version"] for r in self.read_versions(self._listing(table), versions[-1:]).collect()}
+
     def create_if_missing(self, table: str, schema: StructType) -> bool:
         """Create an empty table with this schema; False if it already exists."""
         if self.exists(table):
