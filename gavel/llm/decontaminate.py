@@ -181,10 +181,11 @@ def find_benchmark_copies(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The documents that contain no benchmark item, all columns kept.
 
-    Settings are those of :func:`find_benchmark_copies`. Rows sharing a doc_id,
-    null included, go together.
+    Settings are those of :func:`find_benchmark_copies`. Each row is judged by its own
+    text, also where rows share a doc_id or have none.
     """
-    found = find_benchmark_copies(docs, benchmark, **settings)
-    (name,) = free_names(docs.columns, "leaked_id")
+    row = F.xxhash64("doc_id", "text")
+    found = find_benchmark_copies(docs.select(row.alias("doc_id"), "text"), benchmark, **settings)
+    (name,) = free_names(docs.columns, "leaked_row")
     leaked = found.select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked[name]), "left_anti")
+    return docs.withColumn(name, row).join(leaked, name, "left_anti").select(*docs.columns)

@@ -2,13 +2,13 @@
 
 Each text gets several short MinHash signatures, one per tree. A tree is a trie of
 its signatures: texts that share a long prefix are probably much alike. Prefixes are
-shortened step by step, only as far as the wanted recall needs. Pairs are verified on
-the whole shingle sets. Texts with equal sets are taken together first.
+shortened step by step, only as far as the wanted recall needs. Texts with equal
+shingle sets are taken together first.
 
-Under every shared prefix all texts are first paired with the smallest one there, so
-that a group of near copies joins up with few pairs. Where a prefix still holds several
-classes, such as texts that share boilerplate, the signatures of different classes are
-compared with each other in blocks, and pairs that look alike are verified as well.
+Texts that share a prefix, directly or over others, form a crowd. Links are looked for
+inside crowds only, on the whole shingle sets. A large crowd is cut into blocks, and every
+two blocks meet in a task of their own, which returns one row per text: how many links it
+found and what they connect. So neither a task nor its result grows with all pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from gavel.llm.columns import free_names
 from gavel.llm.shingles import mix, shingle_set
 from gavel.operators.components import connected_components
 from gavel.sources.store import new_folder
@@ -44,21 +45,8 @@ def shortest_prefix(similarity: float, recall: float, trees: int = TREES, depth:
     return 1
 
 
-def near_duplicate_classes(
-    docs: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.995, seed: int = 7
-) -> DataFrame:
-    """One row per document: doc_id, class_id and n_links.
-
-    Documents are linked if the Jaccard similarity of their shingles of ``words``
-    words is ``similarity`` or more; a class is everything that links connect, named
-    by its smallest doc_id. ``n_links`` counts the other texts a document's text was
-    verified to match; copies of one text share their links.
-
-    Null texts and texts without words are classes of their own. Rows without a
-    doc_id give no result. Rows that repeat a doc_id give one row if their words agree.
-    """
-    spark = docs.sparkSession
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+def _signed(docs: DataFrame, words: int, seed: int) -> DataFrame:
+    """Written rows (doc_id, mark, same, signature); ``mark`` tells texts of one doc_id apart."""
     keys = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,65 +54,74 @@ def near_duplicate_classes(
             sets = [shingle_set(t, words) for t in b["text"]]
             yield pd.DataFrame({
                 "doc_id": b["doc_id"],
-                "same": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+                "mark": b["mark"],
+                "same": [_digest(s) if len(s) else None for s in sets],
                 "signature": [_signature(s, keys) if len(s) else None for s in sets],
             })
 
-    path = new_folder(spark, "signatures")
-    texts.mapInPandas(sign, "doc_id long, same binary, signature binary").write.parquet(path)
-    signed = spark.read.parquet(path)
-    sets = signed.where(F.col("same").isNotNull()).groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.min("signature").alias("signature")
+    path = new_folder(docs.sparkSession, "signatures")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
+    rows.mapInPandas(sign, "doc_id long, mark long, same binary, signature binary").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def _classes(signed: DataFrame, docs: DataFrame, similarity: float, words: int, recall: float) -> DataFrame:
+    """(doc_id, mark, first, n_links) per row of ``signed``; ``first`` is the doc_id and mark that name its class."""
+    row = F.struct("doc_id", "mark")
+    sets = (
+        signed.where(F.col("same").isNotNull())
+        .groupBy("same")
+        .agg(F.min(row).alias("first"), F.min("signature").alias("signature"))
+        .withColumn("id", F.xxhash64("same"))
     )
-    shortest = shortest_prefix(similarity, recall)
-
-    def checked(pairs: DataFrame) -> DataFrame:
-        path = new_folder(spark, "links")
-        _verified(texts, pairs, similarity, words).write.parquet(path)
-        return spark.read.parquet(path)
-
-    links = checked(_candidates(sets, shortest))
-    classes = connected_components(links)
-    across = checked(_pairs_across(sets, classes, shortest, similarity))
-    links = links.unionByName(across)
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
-    found = _joined(sets.select("same", "id"), classes, across).join(ends, "id", "left")
-    return signed.select("doc_id", "same").distinct().join(found, "same", "left").select(
+    crowds = connected_components(_shared_prefixes(sets, shortest_prefix(similarity, recall)))
+    found = _links_in_crowds(docs, sets.select("id", "first.*").join(crowds, "id"), similarity, words)
+    classes = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    named = sets.join(classes, "id").groupBy("component").agg(F.min("first").alias("class_first"))
+    links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
+    linked = classes.join(named, "component").join(links, "id").select("id", "class_first", "n_links")
+    of_set = sets.select("same", "id", "first").join(linked, "id", "left")
+    return signed.join(of_set, "same", "left").select(
         "doc_id",
-        F.coalesce("class", "doc_id").alias("class_id"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
+        "mark",
+        F.coalesce("class_first", "first", row).alias("first"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
     )
 
 
-def _joined(sets: DataFrame, classes: DataFrame, across: DataFrame) -> DataFrame:
-    """``sets`` with the class of each id, after the links ``across`` have joined classes."""
-    first, second = (
-        classes.select(F.col("id").alias(end), F.col("component").alias(f"class_{end}")) for end in "ab"
-    )
-    between = across.join(first, "a", "left").join(second, "b", "left").select(
-        F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")
-    )
-    larger = connected_components(between).select(F.col("id").alias("own"), F.col("component").alias("larger"))
-    return (
-        sets.join(classes, "id", "left")
-        .withColumn("own", F.coalesce("component", "id"))
-        .join(larger, "own", "left")
-        .select(*sets.columns, F.coalesce("larger", "own").alias("class"))
-    )
+def near_duplicate_classes(
+    docs: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.995, seed: int = 7
+) -> DataFrame:
+    """One row per document: doc_id, class_id and n_links.
 
+    Documents are linked if the Jaccard similarity of their shingles of ``words``
+    words is ``similarity`` or more; a class is everything that links connect, named
+    by its smallest doc_id. ``n_links`` counts the other texts that a document's text
+    is linked to; copies of one text, whose shingles are the same, share their links.
 
-def _prefixes(*lengths: int) -> Column:
-    """Hashes of the signature's prefixes of these lengths in every tree."""
+    Null texts and texts without words are classes of their own. Rows without a
+    doc_id give no result. Rows that repeat a doc_id give one row if their words agree.
+    """
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    classes = _classes(_signed(texts, words, seed), texts, similarity, words, recall)
+    return classes.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links").distinct()
+
+
+def _prefixes(length: int) -> Column:
+    """Hashes of the signature's prefix of this length in every tree."""
     return F.array(*[
         F.xxhash64(F.lit(tree), F.expr(f"substring(signature, {tree * DEPTH * 4 + 1}, {length * 4})"))
         for tree in range(TREES)
-        for length in lengths
     ])
 
 
-def _candidates(sets: DataFrame, shortest: int) -> DataFrame:
+def _shared_prefixes(sets: DataFrame, length: int) -> DataFrame:
     """Distinct pairs (a, b): a text and the smallest id under one of its prefixes."""
-    nodes = sets.select("id", F.explode(F.array_distinct(_prefixes(shortest, DEPTH))).alias("node"))
+    nodes = sets.select("id", F.explode(F.array_distinct(_prefixes(length))).alias("node"))
     shared = nodes.groupBy("node").agg(F.min("id").alias("b"), F.max("id").alias("top"))
     return (
         nodes.join(shared.where(F.col("b") < F.col("top")).select("node", "b"), "node")
@@ -134,76 +131,80 @@ def _candidates(sets: DataFrame, shortest: int) -> DataFrame:
     )
 
 
-def _pairs_across(
-    sets: DataFrame, classes: DataFrame, shortest: int, similarity: float, block_rows: int = 2048
-) -> DataFrame:
-    """Distinct pairs (a, b) under one prefix whose classes differ and whose signatures agree enough.
+def _links_in_crowds(texts: DataFrame, crowds: DataFrame, similarity: float, words: int, block_rows: int = 512) -> DataFrame:
+    """Written rows (id, root, links), one per text with links in a task that compared it.
 
-    A crowded prefix is cut into blocks of about ``block_rows`` texts, and every two
-    blocks meet in a task of their own. The least agreement allows for three standard
-    errors of the estimate. Pairs with the smallest text of a prefix are known already.
+    ``root`` is the smallest id that the links of that task connect a text to. Every
+    two texts of a crowd meet once.
     """
-    size = TREES * DEPTH
-    enough = size * similarity - 3 * (size * similarity * (1 - similarity)) ** 0.5
-    nodes = (
-        sets.select("id", F.explode(F.array_distinct(_prefixes(shortest))).alias("node"))
-        .join(classes, "id", "left")
-        .withColumn("class", F.coalesce("component", "id"))
-    )
-    crowds = (
-        nodes.groupBy("node")
-        .agg(F.count("*").alias("n"), F.min("id").alias("known"), F.min("class").alias("low"), F.max("class").alias("high"))
-        .where((F.col("n") > 2) & (F.col("low") < F.col("high")))
-        .select("node", "known", F.ceil(F.col("n") / block_rows).alias("blocks"))
-    )
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = (
-        nodes.join(crowds, "node")
-        .where(F.col("id") != F.col("known"))
+    spark = texts.sparkSession
+    sizes = crowds.groupBy("component").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    path = new_folder(spark, "crowds")
+    (
+        crowds.join(sizes, "component")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .withColumn("other", other)
-        .select("node", "id", "class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .join(sets.select("id", "signature"), "id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(
+            "id", "doc_id", "mark", "component", "block",
+            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        )
+        .write.parquet(path)
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, classes, block = (rows[c].to_numpy() for c in ("id", "class", "block"))
-        signed = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), size)
-        within, found = rows["low"].iloc[0] == rows["high"].iloc[0], []
-        for at in range(len(rows)):
-            mates = np.flatnonzero((classes != classes[at]) & (ids < ids[at]) & (within | (block != block[at])))
-            alike = mates[(signed[mates] == signed[at]).sum(1) >= enough]
-            found.append(pd.DataFrame({"a": np.full(len(alike), ids[at]), "b": ids[alike]}))
-        return pd.concat(found)
-
-    return members.groupBy("node", "low", "high").applyInPandas(compare, "a long, b long").distinct()
-
-
-def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, known = None, None
-        for p in batches:
-            keep = []
-            for b, one, other in zip(p["b"], p["text_a"], p["text_b"]):
-                if b != last:
-                    last, known = b, shingle_set(other, words)
-                mine = shingle_set(one, words)
-                both = len(np.intersect1d(mine, known, assume_unique=True))
-                keep.append(both >= similarity * (len(mine) + len(known) - both))
-            yield p.loc[keep, ["a", "b"]]
-
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").mapInPandas(check, "a long, b long").distinct()
-
-
-def keep_one_per_class(docs: DataFrame, **settings) -> DataFrame:
-    """The document with the smallest doc_id of each class, all columns kept.
-
-    Settings are those of :func:`near_duplicate_classes`. Rows without a doc_id stay.
+        rows = rows.drop_duplicates("id")
+        sets = [shingle_set(text, words) for text in rows["text"]]
+        return _linked(rows["id"].to_numpy(), rows["block"].to_numpy(), sets, similarity)
+
+    members = spark.read.parquet(path).join(texts.withColumn("mark", F.xxhash64("text")), ["doc_id", "mark"])
+    path = new_folder(spark, "links")
+    members.groupBy("component", "low", "high").applyInPandas(compare, "id long, root long, links long").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _linked(ids: np.ndarray, block: np.ndarray, sets: list[np.ndarray], similarity: float) -> pd.DataFrame:
+    """Compare every text with the later ones: within the only block, or else across the two."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    starts = np.append(0, np.cumsum(sizes))
+    known, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    one_block, held = len(set(block)) < 2, np.zeros(len(known), bool)
+    root, links = ids.copy(), np.zeros(len(ids), np.int64)
+    for at in range(len(ids) - 1):
+        mine = shingle[starts[at] : starts[at + 1]]
+        held[mine] = True
+        both = np.add.reduceat(held[shingle[starts[at + 1] :]], starts[at + 1 : -1] - starts[at + 1], dtype=np.int64)
+        held[mine] = False
+        later = np.arange(at + 1, len(ids))
+        alike = later[(both >= similarity * (sizes[at] + sizes[later] - both)) & (one_block | (block[later] != block[at]))]
+        if len(alike):
+            links[at] += len(alike)
+            links[alike] += 1
+            joined = np.isin(root, root[np.append(alike, at)])
+            root[joined] = root[joined].min()
+    return pd.DataFrame({"id": ids, "root": root, "links": links})[links > 0]
+
+
+def keep_one_per_class(
+    docs: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.995, seed: int = 7
+) -> DataFrame:
+    """One row of each class, that with the smallest doc_id, all columns kept.
+
+    Classes are those of :func:`near_duplicate_classes`. Each row is judged by its own
+    text, also where rows share a doc_id. Rows without a doc_id take part as well and come
+    last. Of rows that repeat doc_id and text one stays.
     """
-    classes = near_duplicate_classes(docs, **settings)
-    others = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    mark, row = free_names(docs.columns, "mark", "row")
+    beyond = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    number = F.coalesce(F.col("doc_id").cast("long"), beyond)
+    texts = docs.select(number.alias("doc_id"), "text")
+    signed = _signed(texts, words, seed)
+    classes = _classes(signed, texts, similarity, words, recall)
+    others = classes.where(F.struct("doc_id", "mark") != F.col("first")).select(
+        F.col("doc_id").alias(row), F.col("mark").alias(mark)
+    )
+    kept = docs.withColumns({row: number, mark: F.xxhash64("text")}).join(others, [row, mark], "left_anti")
+    again = signed.groupBy(F.col("doc_id").alias(row), F.col("mark").alias(mark)).count().where("count > 1").drop("count")
+    if not again.isEmpty():
+        once = kept.join(again, [row, mark], "left_semi").dropDuplicates([row, mark])
+        kept = kept.join(again, [row, mark], "left_anti").unionByName(once)
+    return kept.select(*docs.columns)

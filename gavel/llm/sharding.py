@@ -8,13 +8,13 @@ whole, and equal runs become the shards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from gavel.llm.columns import free_names, source_key
 from gavel.operators.running import RANGES, hash_range, running_total
 
 
-def interleave_shards(docs: DataFrame, shards: int = 16, seed: int = 29) -> DataFrame:
+def interleave_shards(docs: DataFrame, shards: int = 16, seed: int = 29, copy: Column | None = None) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (from 0, without gaps, in the shard).
 
     ``docs`` needs ``doc_id`` and ``source``; columns called shard or slot are
@@ -22,17 +22,18 @@ def interleave_shards(docs: DataFrame, shards: int = 16, seed: int = 29) -> Data
     fewer rows than shards, some shards stay empty. A null source is a source of
     its own, repeated rows are placed one by one, and no rows give no result.
     The places depend on the seed, doc_id and source only; rows that agree in
-    both may trade places.
+    both may trade places. They lie side by side unless ``copy``, which must tell
+    them apart, shuffles each on its own.
     """
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     source, key, part, rank, line, one, place = free_names(
         docs.columns, "source_", "key_", "part_", "rank_", "line_", "one_", "place_"
     )
     shuffled = (
-        docs.select(*kept)
-        .withColumn(source, source_key(F.col("source")))
-        .withColumn(key, F.xxhash64(F.lit(seed), F.col("doc_id")))
+        docs.withColumn(source, source_key(F.col("source")))
+        .withColumn(key, F.xxhash64(F.lit(seed), F.col("doc_id"), *([] if copy is None else [copy])))
         .withColumn(part, hash_range(F.col(key)))
+        .select(*kept, source, key, part)
     )
     order = [F.col(key), F.col("doc_id")]
     ranked = running_total(shuffled, source, part, order, F.lit(1), rank)

@@ -60,7 +60,7 @@ def test_near_duplicates_are_found_and_others_left_alone(spark, odd_rows):
     assert all(r.class_id == i for i, r in classes.items() if i not in (6, 8))
     kept = keep_one_per_class(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, _, _ in odd_rows if i not in (6, 8))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({i for i, _, _ in odd_rows} - {6, 8})
 
 
 def test_a_crowded_group_of_near_copies_is_one_class(spark):
