@@ -20,13 +20,16 @@ from gavel.sources.tables import read_table
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters, and longer ones in which no language stands out.
+    """Drop texts without letters and those in which no language stands out.
 
-    A short text of one language can have a low score too, so it stays.
+    The longer a text, the surer its language should be, so the least score rises with
+    its length towards 0.4.
     """
-    found = detect_language(docs, train_tagger(docs.select("doc_id", "text", "lang")))
-    clear = (F.col("lang_score") >= 0.4) | (F.char_length("text") < 100)
-    return found.where((F.col("lang_pred") != "und") & clear).select(*docs.columns)
+    tagger = train_tagger(docs.select("doc_id", "text", "lang"))
+    found = detect_language(docs.select("text", F.struct("*").alias("row")), tagger)
+    length = F.char_length("text")
+    clear = F.col("lang_score") >= 0.4 * length / (length + 100)
+    return found.where((F.col("lang_pred") != "und") & clear).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +48,13 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every row a shard and a slot, each shard with the same mixture."""
-    return interleave_shards(docs)
+    """Give every row a shard and a slot, each shard with the same mixture.
+
+    The mix holds some documents twice. Their place in the stored table tells such
+    rows apart, so that they are shuffled independently.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    return interleave_shards(docs, copy=F.concat_ws(" ", part, F.col("_metadata.row_index")))
 
 
 STAGES = [
