@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.functions.scoring import DEFAULT_WEIGHTS
 from gavel.operators import (
     approx,
     bids as bid_ops,
@@ -21,6 +22,7 @@ from gavel.operators import (
     ledger as ledger_ops,
     listings,
     quality,
+    repair,
     reports,
     scoring,
 )
@@ -252,10 +254,10 @@ def mark_players(spark, data_dir, store: TableStore | None = None):
     return _state(_write_ledger(spark, new, "marked-ledger", store))
 
 
-def undo_auction_sales(spark, data_dir):
-    ledger = _t(spark, data_dir, "ledger")
+def undo_auction_sales(spark, data_dir, store: TableStore | None = None):
+    ledger = _current_ledger(spark, data_dir, store)
     report, new = ledger_ops.undo_sales(ledger, ledger_ops.undo_requests(_t(spark, data_dir, "commands")))
-    store = TableStore.fresh(spark, "undone-ledger")
+    store = store or TableStore.fresh(spark, "undone-ledger")
     saved_report = store.overwrite(report, "undo_report")
     store.overwrite(new, "ledger")
     return saved_report
@@ -266,34 +268,58 @@ def backfill_missing_status(spark, data_dir, store: TableStore | None = None):
     return _state(_write_ledger(spark, new, "backfilled-ledger", store))
 
 
-def reset_auction_data(spark, data_dir):
-    store = TableStore.fresh(spark, "reset")
-    players = seeding.reset_all(store, _t(spark, data_dir, "ledger"), _t(spark, data_dir, "teams"))
+def reset_auction_data(spark, data_dir, store: TableStore | None = None):
+    """Clear all sales and marks of a store's players, or else of the given ledger."""
+    held = store.read("players") if store and store.exists("players") else _t(spark, data_dir, "ledger")
+    players = seeding.reset_all(store or TableStore.fresh(spark, "reset"), held, _t(spark, data_dir, "teams"))
     return _state(players)
 
 
-def load_late_registrations(spark, data_dir):
+def load_late_registrations(spark, data_dir, store: TableStore | None = None):
     new = ledger_ops.load_late_registrations(
-        _t(spark, data_dir, "registrations"), _t(spark, data_dir, "ledger")
+        _t(spark, data_dir, "registrations"), _current_ledger(spark, data_dir, store)
     )
-    saved = _write_ledger(spark, new, "merged-ledger")
+    saved = _write_ledger(spark, new, "merged-ledger", store)
     return saved.select("player_id", "name", *AUCTION_COLUMNS)
 
 
-def seed_auction_tables(spark, data_dir):
-    store = TableStore.fresh(spark, "seeded")
+def seed_auction_tables(spark, data_dir, store: TableStore | None = None):
+    store = store or TableStore.fresh(spark, "seeded")
     return seeding.seed_if_empty(
         store, _t(spark, data_dir, "registrations"), _t(spark, data_dir, "teams")
     )
 
 
-def reload_auction_data(spark, data_dir):
-    store = TableStore.fresh(spark, "reloaded")
+def reload_auction_data(spark, data_dir, store: TableStore | None = None):
+    store = store or TableStore.fresh(spark, "reloaded")
     return seeding.reload_all(
         store, _t(spark, data_dir, "registrations"), _t(spark, data_dir, "teams")
     )
 
 
+def run_season_in_store(spark, data_dir, store: TableStore | None = None):
+    """Run a season in the store that the last one left: reload, play the log, add late sign-ups.
+
+    Each step writes the players table anew, so readers see it whole at any time.
+    """
+    store = store or TableStore.fresh(spark, "season")
+    if not store.exists("players"):
+        store.overwrite(_t(spark, data_dir, "past_ledger"), "players")
+    signups = _t(spark, data_dir, "registrations")
+    in_time = signups.join(_t(spark, data_dir, "ledger").select("player_id"), "player_id", "left_semi")
+    players = seeding.reload_all(store, in_time, _t(spark, data_dir, "teams"))
+    played = store.overwrite(ledger_ops.replay_command_log(players, _t(spark, data_dir, "commands")), "players")
+    saved = store.overwrite(ledger_ops.load_late_registrations(signups, played), "players")
+    return saved.select("player_id", "name", "points", *AUCTION_COLUMNS)
+
+
+def repair_ledger(spark, data_dir, store: TableStore | None = None):
+    """Repair misspelt values of the ledger, store it and return every change."""
+    ledger = _current_ledger(spark, data_dir, store)
+    saved = _write_ledger(spark, repair.repair_ledger(ledger, _t(spark, data_dir, "teams")), "repaired-ledger", store)
+    return repair.changed_values(ledger, saved, ["owner", *DEFAULT_WEIGHTS, "auction_status"])
+
+
 def ingest_registrations(spark, data_dir):
     """Read raw sign-up rows with the fixed schema, map 'NA'/'' to null, store them."""
     raw = spark.read.schema(REGISTRATIONS_SCHEMA).parquet(table_path(data_dir, "registrations"))
@@ -310,11 +336,13 @@ def _checked(spark, data_dir):
     )
 
 
-def settle_bids(spark, data_dir):
+def settle_bids(spark, data_dir, store: TableStore | None = None):
     """Check every bid, store the checks and the ledger with accepted sales."""
-    store = TableStore.fresh(spark, "settled")
-    checked = store.overwrite(_checked(spark, data_dir), "bid_checks")
-    store.overwrite(bid_ops.accept_valid_bids(_t(spark, data_dir, "ledger"), checked), "ledger")
+    ledger = _current_ledger(spark, data_dir, store)
+    store = store or TableStore.fresh(spark, "settled")
+    checked = bid_ops.check_bids(_t(spark, data_dir, "bids"), ledger, _t(spark, data_dir, "budgets"))
+    checked = store.overwrite(checked, "bid_checks")
+    store.overwrite(bid_ops.accept_valid_bids(ledger, checked), "ledger")
     return checked
 
 

@@ -122,7 +122,7 @@ class TableStore:
 
     def exists(self, table: str) -> bool:
         """Whether the table has at least one committed snapshot."""
-        return bool(self._committed(table))
+        return bool(self._committed(table) or self._committed(self._listing(table)))
 
     def current_path(self, table: str) -> str | None:
         versions = self._committed(table)
@@ -131,7 +131,7 @@ class TableStore:
         return f"{self._table_dir(table)}/v{versions[-1]}"
 
     def read(self, table: str) -> DataFrame:
-        if self.exists(self._listing(table)):
+        if self._committed(self._listing(table)):
             return self.read_parts(table)
         path = self.current_path(table)
         if path is None:
@@ -144,7 +144,10 @@ class TableStore:
         The new folder is written first and becomes current only when the
         write has committed, so a failed write leaves the old contents in
         place. Reading back cuts the lineage of long update chains.
+        A table that a stream keeps in parts can't be replaced this way.
         """
+        if self._committed(self._listing(table)):
+            raise ValueError(f"table {table!r} is kept in parts; write the result to another store")
         versions = self._all_versions(table)
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self._table_dir(table)}/v{nxt}"
