@@ -115,6 +115,17 @@ def team_remaining(
     )
 
 
+def team_budget_of_bidders(bids: DataFrame, budgets: DataFrame, default: int = DEFAULT_BUDGET) -> DataFrame:
+    """``team, budget`` for each team that bids; ``default`` where none is stored."""
+    return (
+        bids.select("team")
+        .where(F.col("team").isNotNull())
+        .distinct()
+        .join(budgets.select("team", "budget"), "team", "left")
+        .select("team", F.coalesce("budget", F.lit(default)).cast("long").alias("budget"))
+    )
+
+
 def teams_without_purchases(teams: DataFrame, ledger: DataFrame) -> DataFrame:
     """Listed teams that no ledger row names as owner (exact comparison)."""
     owners = ledger.select(F.col("owner").alias("team")).where(F.col("team").isNotNull())

@@ -90,6 +90,13 @@ def lookup_first(spark, data_dir):
     )
 
 
+def find_typed_names(spark, data_dir, typed: DataFrame, max_distance: int = 2):
+    """The ledger's players meant by names that were typed with small errors."""
+    from gavel.operators.typed_names import find_typed_names as find
+
+    return find(typed, _t(spark, data_dir, "ledger"), max_distance)
+
+
 def player_labels(spark, data_dir):
     return listings.player_labels(_t(spark, data_dir, "ledger"))
 
@@ -357,6 +364,19 @@ def settle_bids_sequential(spark, data_dir, store: TableStore | None = None):
     return settled.select("bid_id", "accepted", "remaining_before")
 
 
+def hold_auction(spark, data_dir, seed: int = 7, store: TableStore | None = None):
+    """Hold the whole auction for one seed; store the ledger and the teams' spending after it."""
+    from gavel.operators.auction import hold_auction as hold, ledger_after
+
+    players, bids, team_purses = [_t(spark, data_dir, name) for name in ("registrations", "bids", "budgets")]
+    store = store or TableStore.fresh(spark, "auction")
+    result = store.overwrite(hold(players, bids, team_purses, seed), "auction")
+    ledger = store.overwrite(ledger_after(players, result), "ledger")
+    bidders = bids.select(F.col("team").alias("team_name")).where(F.col("team").isNotNull())
+    store.overwrite(budgets.remaining_budget(ledger, bidders, team_purses), "team_summary")
+    return result
+
+
 def bids_when_placed(spark, data_dir):
     """Each bid judged by the ledger and the budgets of the moment it was placed."""
     return judge_when_placed(*[_t(spark, data_dir, name) for name in ("bids", "ledger", "commands", "budgets")])
