@@ -5,12 +5,12 @@ This is what "how many later actions arrived before this one" asks. Pairing
 every row with its candidates would be quadratic, so the plane is cut into
 a grid of ``x`` ranges times ``y`` ranges:
 
-    D(p) = G(p) + D_xrange(p) + D_yrange(p) - D_cell(p)
+    D(p) = rows q in p's x range
+         + rows q in p's y range, but in a later x range
+         + rows q in later x ranges and earlier y ranges
 
-where G counts rows in cells strictly right of and below p's cell (from the
-small table of cell counts), and the other three are the same count
-restricted to p's x range, p's y range and p's cell, each computed inside
-its group by a vectorised merge-sort count. Both columns are replaced by the
+The first two are counted inside their range by a vectorised merge-sort count, the
+last one comes from running sums over the cells of the grid. Both columns are replaced by the
 rows' places in their order first, with equal ``y`` put in order of ``x``: places
 have no gaps and no ties, so every range holds the same number of rows, however
 the values cluster.
@@ -18,9 +18,11 @@ the values cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.operators.sequence import number_rows
@@ -73,57 +75,74 @@ def dominance_counts(x: np.ndarray, y: np.ndarray, w: np.ndarray | None = None)
     return out
 
 
-def _group_counts(df: DataFrame, group: list[str], alias: str) -> DataFrame:
-    """Dominance counts of every row within its group, as column ``alias``."""
-
-    def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        c = dominance_counts(pdf["_x"].to_numpy(np.int64), pdf["_y"].to_numpy(np.int64))
-        return pd.DataFrame({"_row": pdf["_row"].to_numpy(np.int64), alias: c})
-
-    return df.groupBy(*group).applyInPandas(count, f"_row long, {alias} long")
-
-
 def overtake_counts(
-    df: DataFrame, x: str, y: str, row: str, alias: str, rows_per_group: int = 250_000
+    df: DataFrame,
+    x: str,
+    y: str,
+    row: str,
+    alias: str,
+    rows_per_group: int = 250_000,
+    weight: str | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """``row, alias``: for each row, the number of rows with larger ``x`` and smaller ``y``.
 
-    ``x`` and ``y`` are long columns, ``x`` without repeated values, and ``row`` is
-    a unique long id. One pandas call counts a range of ``rows_per_group`` rows.
+    With ``weight``, an integer column, the sum of their weights. ``within`` names columns
+    without nulls that such rows must share. ``x`` and ``y`` are long columns, ``x``
+    without repeated values within a group; ``row`` is any column that the caller knows
+    rows by. One pandas call counts a range of ``rows_per_group`` rows.
     """
-    pts = df.select(F.col(row).alias("_row"), F.col(x).alias("_vx"), F.col(y).alias("_vy"))
-    pts = number_rows(pts, [("_vx", True)], alias="_x")
-    pts = number_rows(pts, [("_vy", True), ("_vx", True)], alias="_y").select("_row", "_x", "_y")
-    pts = pts.withColumn("_a", F.floor(F.col("_x") / rows_per_group)).withColumn(
-        "_b", F.floor(F.col("_y") / rows_per_group)
+    within = list(within)
+    groups = [f"_g{i}" for i in range(len(within))]
+    value = F.lit(1) if weight is None else F.col(weight)
+    pts = df.select(
+        F.col(row).alias("_row"), F.col(x).alias("_vx"), F.col(y).alias("_vy"),
+        value.cast("long").alias("_w"), *[F.col(c).alias(g) for c, g in zip(within, groups)],
+    )
+    pts = number_rows(pts, [("_vx", True)], groups, alias="_x")
+    pts = number_rows(pts, [("_vy", True), ("_vx", True)], groups, alias="_y").withColumns(
+        {"_a": F.floor(F.col("_x") / rows_per_group), "_b": F.floor(F.col("_y") / rows_per_group)}
     )
-    cells = pts.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
 
-    def grid(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = dominance_counts(
-            pdf["_a"].to_numpy(np.int64), pdf["_b"].to_numpy(np.int64), pdf["_n"].to_numpy(np.int64)
+    def counted(side: str, place: str, name: str) -> DataFrame:
+        """Sums within each range of ``side``, with ``place`` taken for x."""
+
+        def count(pdf: pd.DataFrame) -> pd.DataFrame:
+            sums = dominance_counts(*[pdf[c].to_numpy(np.int64) for c in (place, "_y", "_w")])
+            return pdf[[*groups, "_x"]].assign(**{name: sums})
+
+        columns = dict.fromkeys([*groups, "_x", "_y", "_w", side, place])
+        return pts.select(*columns).groupBy(*groups, side).applyInPandas(
+            count, pts.select(*groups, "_x").schema.add(name, "long")
         )
-        return pd.DataFrame({"_a": pdf["_a"], "_b": pdf["_b"], "_g": g})
 
-    # One row per non-empty cell of the grid; far fewer rows than points.
-    outside = (
-        cells.withColumn("_all", F.lit(0))
-        .groupBy("_all")
-        .applyInPandas(grid, "_a long, _b long, _g long")
-    )
-    in_x = _group_counts(pts, ["_a"], "_dx")
-    in_y = _group_counts(pts, ["_b"], "_dy")
-    in_cell = _group_counts(pts, ["_a", "_b"], "_dc")
     return (
-        pts.select("_row", "_a", "_b")
-        .join(outside, ["_a", "_b"], "left")
-        .join(in_x, "_row")
-        .join(in_y, "_row")
-        .join(in_cell, "_row")
+        pts.join(_outside(pts, groups), [*groups, "_a", "_b"])
+        .join(counted("_a", "_x", "_same_x"), [*groups, "_x"])
+        .join(counted("_b", "_a", "_same_y"), [*groups, "_x"])
         .select(
             F.col("_row").alias(row),
-            (F.coalesce(F.col("_g"), F.lit(0)) + F.col("_dx") + F.col("_dy") - F.col("_dc"))
-            .cast("long")
-            .alias(alias),
+            *[F.col(g).alias(c) for c, g in zip(within, groups)],
+            (F.col("_outside") + F.col("_same_x") + F.col("_same_y")).alias(alias),
         )
     )
+
+
+def _outside(pts: DataFrame, groups: list[str]) -> DataFrame:
+    """For each cell of the grid, the weight in ranges of larger x and smaller y.
+
+    Each x range is added up along y and each y range along x, in tasks of their own. The
+    grid has fewer cells than there are rows as long as a range holds more rows than there
+    are ranges.
+    """
+    tops = pts.groupBy(*groups).agg(F.max("_a").alias("_top")).where(F.col("_top").isNotNull())
+    ranges = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_top")))
+    cells = tops.select(*groups, "_top", ranges.alias("_a")).select(*groups, "_a", ranges.alias("_b"))
+    sums = pts.groupBy(*groups, "_a", "_b").agg(F.sum("_w").alias("_n"))
+    right = Window.partitionBy(*groups, "_b").orderBy(F.desc("_a")).rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy(*groups, "_a").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        cells.join(sums, [*groups, "_a", "_b"], "left")
+        .withColumn("_right", F.sum("_n").over(right))
+        .select(*groups, "_a", "_b", F.coalesce(F.sum("_right").over(below), F.lit(0)).alias("_outside"))
+    )

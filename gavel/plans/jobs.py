@@ -196,6 +196,13 @@ def draw_history(spark, data_dir):
     return check_draws(_t(spark, data_dir, "past_log"), _t(spark, data_dir, "past_ledger"))
 
 
+def draw_fairness(spark, data_dir):
+    """Whether every player in the pool had the same chance in last season's draws."""
+    from gavel.operators.draw_history import draw_fairness as test_draws
+
+    return test_draws(_t(spark, data_dir, "past_log"), _t(spark, data_dir, "past_ledger"))
+
+
 def audit_past_ledger(spark, data_dir):
     """Last season's players whose stored state its log does not explain."""
     return ledger_ops.audit_ledger(_t(spark, data_dir, "past_ledger"), _t(spark, data_dir, "past_log"))

@@ -1,12 +1,14 @@
 """Draws pick from the pool, repeat for a seed under any partitioning, and vary by seed."""
 
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from gavel.operators import draw
-from gavel.operators.draw_history import draw_history
+from gavel.operators.draw_history import draw_fairness, draw_history, draw_ranks
+from gavel.schemas import COMMANDS_SCHEMA
 from tests.conftest import data_root
 
 
@@ -69,3 +71,50 @@ def test_draws_are_checked_like_a_replay_in_order(spark, table_set):
             elif kind == "undo":
                 change(r.player_id, None, "regular")
     assert sorted(map(tuple, draw_history(log, players).collect())) == expected
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_ranks_in_the_pool_match_a_replay(spark, table_set):
+    folder = f"{data_root()}/{table_set}"
+    log = spark.read.parquet(f"{folder}/past_log.parquet")
+    players = spark.read.parquet(f"{folder}/past_ledger.parquet")
+    state = {r.player_id: [None, "regular"] for r in players.select("player_id").collect()}
+    found = {r.seq: r.tier for r in draw_history(log, players).where("in_pool and player_id is not null").collect()}
+    expected = []
+    for r in sorted(log.collect(), key=lambda r: r.seq):
+        kind = (r.action or "").strip().lower()
+        if r.seq in found:
+            pool = [p for p, s in state.items() if s == [None, found[r.seq]]]
+            expected.append((r.seq, found[r.seq], len(pool), sum(p <= r.player_id for p in pool)))
+        elif r.player_id in state:
+            if kind == "sell" and r.team is not None and r.price is not None:
+                state[r.player_id][0] = r.team
+            elif kind == "mark" and r.status is not None:
+                state[r.player_id][1] = r.status.lower()
+            elif kind == "undo":
+                state[r.player_id] = [None, "regular"]
+    ranks = draw_ranks(log, players).collect()
+    assert sorted(map(tuple, ranks)) == expected
+    tenths = {(r.tier, r.tenth): r for r in draw_fairness(log, players).collect()}
+    assert len(tenths) == 10 * len({tier for _, tier, _, _ in expected})
+    for (tier, tenth), r in tenths.items():
+        mine = [(n, rank) for _, t, n, rank in expected if t == tier]
+        p = [sum(-(-10 * k // n) == tenth for k in range(1, n + 1)) / n for n, _ in mine]
+        assert r.draws == sum(-(-10 * rank // n) == tenth for n, rank in mine)
+        assert r.expected == pytest.approx(sum(p)) and r.variance == pytest.approx(sum(q * (1 - q) for q in p))
+
+
+@pytest.mark.parametrize("pick, fair", [(random.Random(1).choice, True), (min, False)])
+def test_random_draws_are_fair_and_the_smallest_id_is_not(spark, pick, fair):
+    """Auctions made up for this test: 300 of 600 players are drawn and sold at once."""
+    left, rows = set(range(1, 601)), []
+    for _ in range(300):
+        player = pick(sorted(left))
+        left.remove(player)
+        for action, team, price in (("draw", None, None), ("sell", "Red", 100)):
+            rows.append((len(rows), action, player, team, price, None, None, None))
+    log = spark.createDataFrame(rows, COMMANDS_SCHEMA)
+    players = spark.range(1, 601).withColumnRenamed("id", "player_id")
+    result = {r.tenth: r.fair for r in draw_fairness(log, players).collect()}
+    assert result[1] == fair and len(result) == 10
+    assert all(result.values()) == fair
