@@ -83,41 +83,56 @@ def normalize_registrations(raw: DataFrame) -> DataFrame:
     return raw.select(*out)
 
 
-def read_signup_csv(
-    spark: SparkSession, path: str, with_player_id: bool = True, line_breaks: bool = True
-) -> DataFrame:
+def read_signup_csv(spark: SparkSession, path: str, with_player_id: bool = True) -> DataFrame:
     """Read a headed sign-up CSV with the fixed types and no type inference.
 
     With ``with_player_id`` the file has the columns of the registrations table.
     Otherwise it carries the form's labels, in any order, and ids are the 1-based
-    row position in file order. Set ``line_breaks`` to False if no field holds a
-    line break: a large file is then read in pieces by many tasks.
+    row position in file order; a large file is then read by many tasks.
     """
-    options = {**_READ_OPTIONS, "multiLine": str(line_breaks).lower()}
     if with_player_id:
-        reader = spark.read.options(**options).option("enforceSchema", "false")
+        reader = spark.read.options(**_READ_OPTIONS).option("enforceSchema", "false")
         return normalize_registrations(reader.schema(REGISTRATIONS_SCHEMA).csv(path))
-    raw = spark.read.options(**options).csv(path)
-    named = raw.select("*", "_metadata").select(
-        *[F.col(f"`{label}`").alias(column) for label, column in SIGNUP_HEADERS], "_metadata"
+    from gavel.operators.sequence import number_rows
+
+    labels = spark.read.options(**_READ_OPTIONS).csv(path).columns
+    fields = ", ".join(f"_{i} string" for i in range(len(labels)))
+    options = {name: value for name, value in _READ_OPTIONS.items() if name != "header"}
+    rows = (
+        read_csv_records(spark, path)
+        .where((F.col("record") > 1) & (F.col("text") != ""))
+        .select("file", "record", F.from_csv("text", fields, options).alias("row"))
+        .select(
+            "file", "record", *[F.col(f"row._{labels.index(label)}").alias(column) for label, column in SIGNUP_HEADERS]
+        )
     )
-    return normalize_registrations(_assign_row_ids(named))
+    return normalize_registrations(number_rows(rows, [("file", True), ("record", True)], alias="player_id"))
 
 
-def _assign_row_ids(df: DataFrame) -> DataFrame:
-    """Add ``player_id`` 1..n in file order without moving rows to one task."""
-    from gavel.operators.sequence import number_rows
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``file, record, text``: the records of CSV files, also those that hold line breaks.
 
-    keyed = df.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_start": F.col("_metadata.file_block_start"),
-            "_mid": F.monotonically_increasing_id(),
-        }
+    The lines are read in pieces by many tasks. A line begins a record if the quotes
+    before it in its file are even in number, which running totals over the pieces tell.
+    ``record`` counts from 1 in each file, the header included. A field that holds a
+    quote, a comma or a line break must stand in quotes, with quotes in it doubled.
+    """
+    from gavel.operators.running import running_total
+
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("line"),
     )
-    return number_rows(
-        keyed, [("_file", True), ("_start", True), ("_mid", True)], alias="player_id"
-    ).drop("_file", "_start", "_mid")
+    order = [F.col("line")]
+    counted = running_total(lines, "file", "piece", order, quotes, "quotes")
+    begins = ((F.col("quotes") - quotes) % 2 == 0).cast("long")
+    numbered = running_total(counted.select(*lines.columns, begins.alias("begins")), "file", "piece", order, F.col("begins"), "record")
+    parts = F.array_sort(F.collect_list(F.struct("line", "value")))
+    text = F.concat_ws("\n", F.transform(parts, lambda part: part["value"]))
+    return numbered.groupBy("file", "record").agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
 
 
 def _fs(spark: SparkSession, path: str):

@@ -1,5 +1,6 @@
 """Small cases with answers worked out by hand. All rows are made up for these tests."""
 
+import csv
 from datetime import datetime
 
 import pytest
@@ -14,7 +15,7 @@ from gavel.operators.running import hash_range, running_total
 from gavel.operators.sequence import number_rows
 from gavel.plans import jobs
 from gavel.schemas import COMMANDS_SCHEMA, LEDGER_SCHEMA
-from gavel.sources.csvio import read_signup_csv
+from gavel.sources.csvio import SIGNUP_HEADERS, read_signup_csv
 from gavel.sources.rosters import roster_folder, write_rosters
 from gavel.sources.store import TableStore, new_folder
 
@@ -117,10 +118,32 @@ def test_signup_file_is_read_by_label(spark):
     head = "Skill,Name,Flat No,Age,Phone Number,Preferred Playing Position,Batting Skill Level,Bowler Skill Level,Bowler Type,Wicket Keeper"
     body = [head, 'Bowler," Ann, ""A"" ",12,NA,,Opener,Expert,,None,Yes', 'Bowler,Bob,7,34.0,1,Any,NA,Pro,Fast,No']
     spark.createDataFrame([("\n".join(body),)], "value string").coalesce(1).write.text(path)
-    for line_breaks in (True, False):
-        a, b = read_signup_csv(spark, path, with_player_id=False, line_breaks=line_breaks).orderBy("player_id").collect()
-        assert (a.player_id, a.name, a.flat_no, a.age, a.phone, a.skill, a.bowler_type) == (1, ' Ann, "A" ', 12, None, None, "Bowler", "None")
-        assert (b.player_id, b.name, b.age, b.batting_level) == (2, "Bob", "34.0", None)
+    a, b = read_signup_csv(spark, path, with_player_id=False).orderBy("player_id").collect()
+    assert (a.player_id, a.name, a.flat_no, a.age, a.phone, a.skill, a.bowler_type) == (1, ' Ann, "A" ', 12, None, None, "Bowler", "None")
+    assert (b.player_id, b.name, b.age, b.batting_level) == (2, "Bob", "34.0", None)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_fields_survive_reading_in_pieces(spark, tmp_path, line_end):
+    """Pieces of 300 bytes begin inside fields, between doubled quotes and at line ends."""
+    names = ['plain', 'two\nlines', '"', 'a ""\n\n" b', 'x,\r\ny', ' é\t', '\n', 'end"\n'] * 40
+    path = str(tmp_path / "signups.csv")
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        out = csv.writer(f, lineterminator=line_end)
+        out.writerow([label for label, _ in SIGNUP_HEADERS])
+        for i, name in enumerate(names):
+            out.writerow([name, i, "", "NA", *["x"] * 6])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300b")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+    try:
+        df = read_signup_csv(spark, path, with_player_id=False)
+        rows = df.orderBy("player_id").collect()
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [(r.player_id, r.name, r.flat_no, r.phone) for r in rows] == [(i + 1, n, i, None) for i, n in enumerate(names)]
 
 
 @pytest.mark.parametrize("rows_per_file", [2, 1000])
