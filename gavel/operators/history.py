@@ -29,7 +29,7 @@ def dedupe_command_log(commands: DataFrame) -> DataFrame:
     return commands.dropDuplicates(["seq"])
 
 
-def _sales_and_undos(commands: DataFrame) -> DataFrame:
+def sales_and_undos(commands: DataFrame) -> DataFrame:
     """Used sells and undos with the owner/price they leave behind.
 
     Redelivered copies are still present; the sequence operators keep one
@@ -70,7 +70,7 @@ def player_sale_history(commands: DataFrame) -> DataFrame:
 
 def resales_without_undo(commands: DataFrame) -> DataFrame:
     """Used sells whose previous used sell or undo of the same player is a sell."""
-    events = _sales_and_undos(commands).select(
+    events = sales_and_undos(commands).select(
         "seq", "player_id", "kind", F.col("new_owner").alias("team"), "price"
     )
     with_prev = neighbour_in_sequence(
@@ -91,7 +91,7 @@ def resales_without_undo(commands: DataFrame) -> DataFrame:
 
 def undo_rate_by_team(commands: DataFrame) -> DataFrame:
     """Per buying team: used sells, how many the player's next sell/undo undid, the rate."""
-    events = _sales_and_undos(commands).select(
+    events = sales_and_undos(commands).select(
         "seq", "player_id", "kind", F.col("new_owner").alias("team")
     )
     with_next = neighbour_in_sequence(
@@ -112,7 +112,7 @@ def undo_rate_by_team(commands: DataFrame) -> DataFrame:
 def ownership_changes(ledger: DataFrame, commands: DataFrame) -> DataFrame:
     """Each used sell or undo of a ledger player with the owner before and after it."""
     with_prev = neighbour_in_sequence(
-        _sales_and_undos(commands), ["player_id"], "seq", ["new_owner"], "prev", direction="previous",
+        sales_and_undos(commands), ["player_id"], "seq", ["new_owner"], "prev", direction="previous",
         stats=_seq_stats(commands),
     )
     start = ledger.select("player_id", F.col("owner").alias("_start_owner"))
@@ -131,7 +131,7 @@ def ownership_changes(ledger: DataFrame, commands: DataFrame) -> DataFrame:
 
 def sales_in_time(commands: DataFrame) -> DataFrame:
     """Used sells and undos that set their player's owner when they were issued."""
-    return _in_time(_sales_and_undos(commands), commands)
+    return _in_time(sales_and_undos(commands), commands)
 
 
 def _in_time(events: DataFrame, commands: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def budget_breach_events(
     ledger: DataFrame, commands: DataFrame, budgets: DataFrame, default: int = DEFAULT_BUDGET
 ) -> DataFrame:
     """Per team, the first point at which its replayed spend exceeds its budget."""
-    deltas = spend_deltas(ledger, commands, _sales_and_undos(commands)).checkpoint()
+    deltas = spend_deltas(ledger, commands, sales_and_undos(commands)).checkpoint()
     cum = running_sum(deltas, ["team"], "seq", "spend_delta", "_cum", stats=_seq_stats(commands))
     start = _start_spend(ledger)
     budget = budgets.select(

@@ -224,9 +224,11 @@ def later_minimum(
     """
     keys = list(keys)
     x = df.withColumn(_B, _bucket_expr(df, order, None, stats))
-    after = Window.partitionBy(*keys, _B).orderBy(order).rangeBetween(1, Window.unboundedFollowing)
+    # Both windows run from the last row back: a frame that ends at the last row is read
+    # anew for every row, so its work would grow with the square of a bucket.
+    after = Window.partitionBy(*keys, _B).orderBy(F.desc(order)).rangeBetween(Window.unboundedPreceding, -1)
     lows = x.groupBy(*keys, _B).agg(F.min(value).alias("_low"))
-    later = Window.partitionBy(*keys).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
     carried = lows.select(*keys, _B, F.min("_low").over(later).alias("_carry"))
     return (
         x.withColumn("_inner", F.min(value).over(after))

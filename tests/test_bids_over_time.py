@@ -109,6 +109,8 @@ def test_bids_are_judged_by_their_moment(spark):
     assert got == expected
     mixed = judge_when_placed(bids.union(bids), ledger, commands.union(commands).orderBy(F.desc("seq")), budgets)
     assert {r[0]: tuple(r[1:]) for r in mixed.collect()} == expected
+    in_ranges = judge_when_placed(bids, ledger, commands, budgets, busy_rows=3)
+    assert {r[0]: tuple(r[1:]) for r in in_ranges.collect()} == expected
 
 
 def test_an_action_of_the_same_moment_counts(spark):

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gavel.operators.sequence import neighbour_in_sequence, number_rows, running_sum
+from gavel.operators.sequence import later_minimum, neighbour_in_sequence, number_rows, running_sum
 
 
 def _rows(spark, n=4000, seed=3):
@@ -43,3 +43,12 @@ def test_running_sum_and_numbering_match_windows(spark):
     desc = number_rows(df, [("v", False), ("o", True)], alias="r")
     plain = df.select("k", "o", F.row_number().over(Window.orderBy(F.col("v").desc(), "o")).cast("long").alias("r"))
     assert desc.select("k", "o", "r").exceptAll(plain).count() == 0
+
+
+def test_later_minimum_reads_each_row_once(spark):
+    """A frame that ends at the last row is read anew for every row."""
+    df = spark.createDataFrame([(1, n, (n * 7) % 10) for n in range(10)], "k long, seq long, v long")
+    found = later_minimum(df, ["k"], "seq", "v", "low")
+    later = {n: min(((m * 7) % 10 for m in range(n + 1, 10)), default=None) for n in range(10)}
+    assert {r.seq: r.low for r in found.collect()} == later
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
