@@ -156,12 +156,28 @@ def _links_in_crowds(texts: DataFrame, crowds: DataFrame, similarity: float, wor
         sets = [shingle_set(text, words) for text in rows["text"]]
         return _linked(rows["id"].to_numpy(), rows["block"].to_numpy(), sets, similarity)
 
-    members = spark.read.parquet(path).join(texts.withColumn("mark", F.xxhash64("text")), ["doc_id", "mark"])
+    wanted = spark.read.parquet(path)
+    members = wanted.join(_mostly_wanted(texts.withColumn("mark", F.xxhash64("text")), wanted), ["doc_id", "mark"])
     path = new_folder(spark, "links")
     members.groupBy("component", "low", "high").applyInPandas(compare, "id long, root long, links long").write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _mostly_wanted(texts: DataFrame, wanted: DataFrame, most_blocks: int = 1 << 20) -> DataFrame:
+    """The rows of ``texts`` whose doc_id and mark are in ``wanted``, and few others.
+
+    A Bloom filter of 64-bit blocks finds them where they lie, so that the texts outside
+    of crowds are not moved for the join that follows.
+    """
+    blocks = min(most_blocks, 1 + wanted.count() // 4)
+    key = "xxhash64(doc_id, mark)"
+    bits = F.expr(" | ".join(f"shiftleft(1L, cast(shiftright({key}, {at}) & 63 as int))" for at in (40, 46, 52, 58)))
+    place = F.expr(f"pmod({key}, {blocks}L)")
+    held = wanted.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("held"))
+    maybe = texts.withColumns({"place": place, "bits": bits}).join(F.broadcast(held), "place")
+    return maybe.where(F.col("held").bitwiseAND(F.col("bits")) == F.col("bits")).select(*texts.columns)
+
+
 def _linked(ids: np.ndarray, block: np.ndarray, sets: list[np.ndarray], similarity: float) -> pd.DataFrame:
     """Compare every text with the later ones: within the only block, or else across the two."""
     sizes = np.array([len(s) for s in sets], np.int64)

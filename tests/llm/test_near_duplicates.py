@@ -2,7 +2,7 @@
 
 import random
 
-from gavel.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
+from gavel.llm.near_duplicates import _mostly_wanted, keep_one_per_class, near_duplicate_classes
 
 
 def shingles(text, words=5):
@@ -61,3 +61,12 @@ def test_rows_are_judged_by_their_own_text(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
         [(1, one), (2, two), (None, three), (5, None), (6, "")], key=str
     )
+
+
+def test_texts_outside_of_crowds_are_left_where_they_are(spark):
+    texts = spark.range(4000).selectExpr("id AS doc_id", "id * 7 AS mark", "'some text' AS text")
+    wanted = texts.where("doc_id % 10 = 3").select("doc_id", "mark")
+    kept = _mostly_wanted(texts, wanted)
+    found = {r.doc_id for r in kept.collect()}
+    assert kept.columns == texts.columns and set(range(3, 4000, 10)) <= found and len(found) < 600
+    assert _mostly_wanted(texts, wanted.limit(0)).isEmpty()
