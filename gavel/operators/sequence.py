settle_bids_sequential: follow players and teams with one shuffle each

Symptom: With 1.1 million bids (0.04 GB read), the job wrote 860 MB of shuffle data and read 1043 MB.
Evidence: One round of decisions had 33 shuffles of more than 2 MB: for each ordered lookup by player, again for the totals of ranges that most players do not need, and to join the answers back by bid.
Fix: Only players with more than a thousandth of the bids are cut into ranges, so the three lookups by player share one shuffle. Bids carry their own columns through the totals by team, which makes the joins back needless. Distinct bids are kept instead of being worked out again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2454 -> 868 s, shuffle 8.60 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 1.77 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 386 -> 370 MB; at 6 GB of input CPU 9891 -> 3162 s, shuffle 51.91 -> 13.04 GB, spill 1.96 -> 0.00 GB, read 15.36 -> 10.13 GB, longest task 54 -> 26 s, peak JVM execution memory of a task 1107 -> 747 MB; with hot keys, at 1 GB of input CPU 2337 -> 704 s, shuffle 7.72 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.67 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 386 -> 370 MB.

@@ -59,6 +59,22 @@ def _bucket_expr(
     return F.floor(F.col(order).cast("decimal(20,0)") / width).cast("long")
 
 
+def busy_keys(df: DataFrame, key: str, share: float = 0.001) -> list:
+    """The values of ``key`` that hold more than ``share`` of the rows, and maybe others.
+
+    There are at most ``1 / share`` of them, however many rows and keys there are.
+    """
+    return df.stat.freqItems([key], share).first()[0]
+
+
+def range_of(order: str, width: Column, key: str, busy: Sequence) -> Column:
+    """Number of the range of ``order`` that a row of a busy key lies in; null for other keys.
+
+    The other keys stay whole: nothing has to be carried from range to range for them.
+    """
+    return F.when(F.col(key).isin(list(busy)), F.floor(F.col(order).cast("decimal(20,0)") / width).cast("long"))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Equi-join on ``on`` where null keys match null keys, keeping one copy of them."""
     renamed = right.select(
@@ -159,27 +175,22 @@ def running_sum(
     )
 
 
-def totals_at(
-    steps: DataFrame, moments: DataFrame, key: str, at: str, values: Sequence[str], stats: Column | None = None
-) -> DataFrame:
-    """One row per distinct (key, at) of ``steps`` and ``moments``: the sums of ``values``
-    over all steps of that key up to and including that place. Neither may be null.
+def totals_at(df: DataFrame, key: str, at: str, values: Sequence[str], stats: Column | None = None) -> DataFrame:
+    """Add ``before_<value>``: the sum of ``value`` over all rows with the same key and a
+    smaller ``at``. Rows may share a place; they do not count for each other. Neither ``at``
+    nor a value may be null. Rows without a key get sums of no meaning.
     """
-    none = [F.lit(0).cast("long").alias(v) for v in values]
-    places = (
-        steps.select(key, at, *values)
-        .unionByName(moments.select(key, at, *none))
-        .groupBy(key, at)
-        .agg(*[F.sum(v).alias(v) for v in values])
-        .withColumn(_B, _bucket_expr(moments, at, None, stats))
-    )
-    within = Window.partitionBy(key, _B).orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = df.withColumn(_B, _bucket_expr(df, at, None, stats))
+    inside = Window.partitionBy(key, _B).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = places.groupBy(key, _B).agg(*[F.sum(v).alias(v) for v in values]).select(
-        key, _B, *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values]
+    carried = x.groupBy(key, _B).agg(*[F.sum(v).alias(v) for v in values]).select(
+        key, _B, *[F.sum(v).over(earlier).alias(f"_carry_{v}") for v in values]
+    )
+    within = x.withColumns({f"_in_{v}": F.sum(v).over(inside) for v in values})
+    none = F.lit(0).cast("long")
+    return within.join(carried, [key, _B], "left").select(
+        *df.columns, *[(F.coalesce(f"_in_{v}", none) + F.coalesce(f"_carry_{v}", none)).alias(f"before_{v}") for v in values]
     )
-    inside = places.select(key, at, _B, *[F.sum(v).over(within).alias(v) for v in values])
-    return inside.join(carried, [key, _B]).select(key, at, *[(F.col(v) + F.col(f"_before_{v}")).alias(v) for v in values])
 
 
 def latest_before(
@@ -188,23 +199,26 @@ def latest_before(
     order: str,
     values: Sequence[str],
     stats: Column | None = None,
+    part: str | None = None,
 ) -> DataFrame:
     """Add ``before_<value>``: the latest non-null value of the rows with the same
     keys and a smaller order; null if there is none. Rows must be unique per
-    (keys, order) and keys must not be null.
+    (keys, order) and keys must not be null. ``part`` names a column made by
+    ``range_of``; calls that share it need one shuffle together.
     """
     keys = list(keys)
-    x = df.withColumn(_B, _bucket_expr(df, order, None, stats))
-    inside = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    last = x.groupBy(*keys, _B).agg(
+    x = df if part else df.withColumn(_B, _bucket_expr(df, order, None, stats))
+    part = part or _B
+    inside = Window.partitionBy(*keys, part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    last = x.where(F.col(part).isNotNull()).groupBy(*keys, part).agg(
         *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(v) for v in values]
     )
     carried = last.select(
-        *keys, _B, *[F.last(v, ignorenulls=True).over(earlier).alias(f"_carry_{v}") for v in values]
+        *keys, part, *[F.last(v, ignorenulls=True).over(earlier).alias(f"_carry_{v}") for v in values]
     )
     within = x.withColumns({f"_in_{v}": F.last(v, ignorenulls=True).over(inside) for v in values})
-    found = within.join(carried, [*keys, _B], "left").withColumns(
+    found = within.join(carried, [*keys, part], "left").withColumns(
         {f"before_{v}": F.coalesce(f"_in_{v}", f"_carry_{v}") for v in values}
     )
     return found.select(*df.columns, *[f"before_{v}" for v in values])
@@ -217,22 +231,24 @@ def later_minimum(
     value: str,
     alias: str,
     stats: Column | None = None,
+    part: str | None = None,
 ) -> DataFrame:
     """Add ``alias``: the smallest ``value`` of the rows with the same keys and a
     larger order; null if there is none. Copies of a row do no harm. Keys must
-    not be null.
+    not be null. ``part`` is that of ``latest_before``.
     """
     keys = list(keys)
-    x = df.withColumn(_B, _bucket_expr(df, order, None, stats))
+    x = df if part else df.withColumn(_B, _bucket_expr(df, order, None, stats))
+    part = part or _B
     # Both windows run from the last row back: a frame that ends at the last row is read
     # anew for every row, so its work would grow with the square of a bucket.
-    after = Window.partitionBy(*keys, _B).orderBy(F.desc(order)).rangeBetween(Window.unboundedPreceding, -1)
-    lows = x.groupBy(*keys, _B).agg(F.min(value).alias("_low"))
-    later = Window.partitionBy(*keys).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
-    carried = lows.select(*keys, _B, F.min("_low").over(later).alias("_carry"))
+    after = Window.partitionBy(*keys, part).orderBy(F.desc(order)).rangeBetween(Window.unboundedPreceding, -1)
+    lows = x.where(F.col(part).isNotNull()).groupBy(*keys, part).agg(F.min(value).alias("_low"))
+    later = Window.partitionBy(*keys).orderBy(F.desc(part)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = lows.select(*keys, part, F.min("_low").over(later).alias("_carry"))
     return (
         x.withColumn("_inner", F.min(value).over(after))
-        .join(carried, [*keys, _B], "left")
+        .join(carried, [*keys, part], "left")
         .withColumn(alias, F.least("_inner", "_carry"))
         .drop("_inner", "_carry", _B)
     )

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from gavel.operators.bids import floor_prices
 from gavel.operators.budgets import team_remaining
-from gavel.operators.sequence import later_minimum, latest_before, order_stats, totals_at
+from gavel.operators.sequence import busy_keys, later_minimum, latest_before, order_stats, range_of, totals_at
 from gavel.schemas import DEFAULT_BUDGET
 from gavel.sources.store import new_folder
 
-NEVER = 2**63 - 1
+START, NEVER = 1 - 2**63, 2**63 - 1  # places before and after all bids
 SPENT = ["sure", "most", "least"]
 
 
@@ -40,101 +40,118 @@ def settle_in_order(
     """
     spark = bids.sparkSession
     width = F.lit(spark.range(1).select(order_stats(bids.select("bid_id"), "bid_id")).first()[0])
-    distinct = bids.dropDuplicates(["bid_id"]).select("bid_id", "player_id", "team", "price")
-    start = team_remaining(ledger, budgets, distinct, default).withColumnRenamed("remaining", "start")
-    owners = ledger.where(F.col("owner").isNotNull()).select(
-        "player_id", F.col("owner").alias("team"), F.coalesce("auction_price", F.lit(0)).cast("long").alias("price")
-    )
 
     def saved(df: DataFrame) -> DataFrame:
         path = new_folder(spark, "claims")
         df.write.parquet(path)
         return spark.read.parquet(path)
 
+    distinct = saved(bids.dropDuplicates(["bid_id"]).select("bid_id", "player_id", "team", "price"))
+    purses = saved(team_remaining(ledger, budgets, distinct, default))
+    part = range_of("bid_id", width, "player_id", busy_keys(distinct, "player_id"))
+    owners = saved(
+        ledger.where(F.col("owner").isNotNull())
+        .select(
+            F.lit(START).alias("bid_id"), "player_id", F.col("owner").alias("team"),
+            F.coalesce("auction_price", F.lit(0)).cast("long").alias("price"), F.lit(True).alias("accepted"),
+        )
+        .withColumn("part", part)
+    )
     claims = saved(
         distinct.join(floor_prices(ledger), "player_id")
-        .where(F.col("price") >= F.col("min_price"))
-        .join(start, "team")
-        .select("bid_id", "player_id", "team", "price", "start", F.lit(None).cast("boolean").alias("accepted"))
+        .where((F.col("price") >= F.col("min_price")) & F.col("team").isNotNull())
+        .select("bid_id", "player_id", "team", "price", F.lit(None).cast("boolean").alias("accepted"))
+        .withColumn("part", part)
     )
-    while not claims.where(F.col("accepted").isNull()).isEmpty():
-        claims = saved(_next_round(claims, owners, width, at_once))
-
-    won = claims.select("bid_id", "player_id", "team", "price", "accepted")
-    spent = _spent_before(distinct, _holdings(won, owners, width), width)
-    return (
-        distinct.join(won.select("bid_id", "accepted"), "bid_id", "left")
-        .join(spent, "bid_id", "left")
-        .join(start, "team", "left")
-        .select(
-            "bid_id", "player_id", "team", "price",
-            F.coalesce("accepted", F.lit(False)).alias("accepted"),
-            (F.col("start") - F.col("sure")).alias("remaining_before"),
-        )
+    while (last := _last_at_once(claims, at_once)) is not None:
+        steps = saved(_steps(claims.unionByName(owners), purses, last))
+        rooms = saved(_bounded(totals_at(steps, "team", "at", SPENT, width)))
+        claims = saved(_settled(rooms).select(*claims.columns))
+
+    none = [F.lit(0).cast("long").alias(v) for v in SPENT]
+    asked = distinct.join(claims.select("bid_id", "accepted"), "bid_id", "left").select("*", F.col("bid_id").alias("at"), *none)
+    steps = saved(_steps(claims.unionByName(owners), purses, START).select("team", "at", *SPENT))
+    spent = totals_at(asked.unionByName(steps, allowMissingColumns=True), "team", "at", SPENT, width)
+    return spent.where(F.col("bid_id").isNotNull()).select(
+        "bid_id", "player_id", "team", "price",
+        F.coalesce("accepted", F.lit(False)).alias("accepted"),
+        F.when(F.col("team").isNotNull(), -F.col("before_sure")).alias("remaining_before"),
     )
 
 
-def _holdings(claims: DataFrame, owners: DataFrame, width: Column) -> DataFrame:
-    """Who may hold a player from when to when: the owners of the start and all claims.
+def _last_at_once(claims: DataFrame, at_once: int) -> int | None:
+    """The last of the first ``at_once`` open bids; None if no bid is open."""
+    first = claims.where(F.col("accepted").isNull()).select("bid_id").orderBy("bid_id").limit(at_once)
+    return first.agg(F.max("bid_id")).first()[0]
 
-    ``change`` is the first later bid that may take the player over, ``until`` the first
-    that surely does. ``since`` is null for owners of the start.
-    """
-    marked = claims.withColumn("won", F.when(F.col("accepted"), F.col("bid_id")))
-    first = marked.groupBy("player_id").agg(F.min("bid_id").alias("change"), F.min("won").alias("until"))
-    before = owners.join(first, "player_id").withColumns({"since": F.lit(None).cast("long"), "accepted": F.lit(True)})
-    after = later_minimum(marked, ["player_id"], "bid_id", "won", "until", width)
-    after = later_minimum(after, ["player_id"], "bid_id", "bid_id", "change", width).withColumnRenamed("bid_id", "since")
-    columns = ["player_id", "team", "price", "since", "change", "until", "accepted"]
-    return after.select(*columns).unionByName(before.select(*columns))
 
+def _steps(claims: DataFrame, purses: DataFrame, last: int) -> DataFrame:
+    """Each place where what a team has spent may change, and by how much.
 
-def _spent_before(bids: DataFrame, holdings: DataFrame, width: Column) -> DataFrame:
-    """Per bid with a team, what the team has spent since the start before that bid.
+    Among the claims, owners of the start stand as accepted bids at ``START``.
+    ``sure`` is spent in any case; ``most`` and ``least`` bound what open bids add. What
+    a team has at the start counts as money that it got back. The step of a bid itself has
+    its ``bid_id``. Open bids up to ``last`` also say who surely held the player before
+    (``holder``) and which later bid surely takes the player over (``until``).
 
-    ``sure`` is spent in any case; ``most`` and ``least`` bound what open bids add.
+    A player is held from a bid on until the first later bid that surely wins; from the first
+    later bid that may win (``change``) on, it is in doubt.
     """
-    none, price = F.lit(0).cast("long"), F.col("price")
+    none, price = F.lit(0).cast("long"), F.col("price").cast("long")
     most, least = F.greatest(price, none), F.least(price, none)
-
-    def step(at: str, *values: Column) -> Column:
-        return F.struct(F.col(at).alias("at"), *[v.alias(name) for v, name in zip(values, SPENT)])
-
-    begin = F.when(F.col("accepted"), step("since", price, none, none)).otherwise(step("since", none, most, least))
+    marked = claims.withColumns({
+        "won": F.when(F.col("accepted"), F.col("bid_id")),
+        "holder": F.when(F.col("accepted"), F.struct("team", price.alias("price"))),
+    })
+    held = later_minimum(marked, ["player_id"], "bid_id", "won", "until", part="part")
+    held = later_minimum(held, ["player_id"], "bid_id", "bid_id", "change", part="part")
+    held = latest_before(held, ["player_id"], "bid_id", ["holder"], part="part")
+
+    def step(at: str, *values: Column, own: bool = False) -> Column:
+        bid_id = F.col("bid_id") if own else F.lit(None).cast("long")
+        return F.struct(F.col(at).alias("at"), bid_id.alias("bid_id"), *[v.alias(n) for v, n in zip(values, SPENT)])
+
+    # Purses already account for the prices of the first owners.
+    begin = F.when(F.col("bid_id") > START, F.when(F.col("accepted"), step("bid_id", price, none, none, own=True))
+                   .otherwise(step("bid_id", none, most, least, own=True)))
     doubt = F.when(F.col("accepted"), step("change", -price, most, least))
-    steps = holdings.select("team", F.explode(F.array(begin, doubt, step("until", none, -most, -least))).alias("step"))
-    asked = bids.where(F.col("team").isNotNull()).select("bid_id", "team", (F.col("bid_id") - 1).alias("at"))
-    spent = totals_at(steps.select("team", "step.*").where(F.col("at").isNotNull()), asked, "team", "at", SPENT, width)
-    return asked.join(spent, ["team", "at"]).select("bid_id", *SPENT)
-
-
-def _next_round(claims: DataFrame, owners: DataFrame, width: Column, at_once: int) -> DataFrame:
-    """The claims that are not rejected, after another round of decisions."""
-    holdings = _holdings(claims, owners, width)
-    room = claims.join(_spent_before(claims, holdings, width), "bid_id").withColumn("room", F.col("start") - F.col("sure"))
-    price, is_open = F.col("price"), F.col("accepted").isNull()
-    bounded = F.when(price <= F.col("room") - F.col("most"), True).when(price > F.col("room") - F.col("least"), False)
-
-    holder = F.when(F.col("accepted"), F.struct("team", "price"))
-    held = latest_before(claims.select("bid_id", "player_id", holder.alias("holder")), ["player_id"], "bid_id", ["holder"], width)
-    until = holdings.select(F.col("since").alias("bid_id"), "until")
-    first = (
-        room.where(is_open).orderBy("bid_id").limit(at_once)
-        .join(held.select("bid_id", "before_holder"), "bid_id")
-        .join(until, "bid_id")
-        .join(owners.select("player_id", F.struct("team", "price").alias("owner")), "player_id", "left")
-        .withColumn("holder", F.coalesce("before_holder", "owner"))
-        .select(
-            "bid_id", "player_id", "team", "price", "room", F.coalesce("until", F.lit(NEVER)).alias("until"),
-            F.col("holder.team").alias("holder"), F.coalesce("holder.price", F.lit(0)).alias("paid"), F.lit(0).alias("all"),
+    end = step("until", none, -most, -least)
+    at_once = F.col("accepted").isNull() & (F.col("bid_id") <= last)
+    start = purses.select("team", F.lit(START).alias("at"), (-F.col("remaining")).alias("sure"), none.alias("most"), none.alias("least"))
+    return (
+        held.select(
+            "player_id", "team", "price", "accepted", "part", at_once.alias("at_once"),
+            F.when(at_once, F.col("until")).alias("until"), F.when(at_once, F.col("before_holder")).alias("holder"),
+            F.explode(F.array(begin, doubt, end)).alias("step"),
         )
+        .select("*", "step.*").drop("step")
+        .where(F.col("at").isNotNull())
+        .unionByName(start, allowMissingColumns=True)
+    )
+
+
+def _bounded(spent: DataFrame) -> DataFrame:
+    """The bids that the bounds do not reject, and all that are to be settled one by one."""
+    price, room = F.col("price"), -F.col("before_sure")
+    bounded = F.when(price <= room - F.col("before_most"), True).when(price > room - F.col("before_least"), False)
+    return (
+        spent.where(F.col("bid_id").isNotNull())
+        .withColumns({"room": room, "accepted": F.coalesce("accepted", bounded)})
+        .where(F.col("at_once") | F.coalesce("accepted", F.lit(True)))
+    )
+
+
+def _settled(rooms: DataFrame) -> DataFrame:
+    """The bids that are not rejected once the first ones are settled one by one."""
+    first = rooms.where("at_once").select(
+        "bid_id", "player_id", "team", "price", "room", F.coalesce("until", F.lit(NEVER)).alias("until"),
+        F.col("holder.team").alias("holder"), F.coalesce("holder.price", F.lit(0)).alias("paid"), F.lit(0).alias("all"),
     )
     settled = first.groupBy("all").applyInPandas(_one_by_one, "bid_id long, settled boolean")
     return (
-        room.join(settled, "bid_id", "left")
-        .withColumn("accepted", F.coalesce("accepted", "settled", bounded))
+        rooms.join(F.broadcast(settled), "bid_id", "left")  # no more rows than are settled at once
+        .withColumn("accepted", F.coalesce("settled", "accepted"))
         .where(F.coalesce("accepted", F.lit(True)))
-        .select(*claims.columns)
     )
 
 

@@ -5,7 +5,9 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gavel.operators.sequence import later_minimum, neighbour_in_sequence, number_rows, running_sum
+from gavel.operators.sequence import (
+    busy_keys, later_minimum, latest_before, neighbour_in_sequence, number_rows, range_of, running_sum, totals_at,
+)
 
 
 def _rows(spark, n=4000, seed=3):
@@ -52,3 +54,39 @@ def test_later_minimum_reads_each_row_once(spark):
     later = {n: min(((m * 7) % 10 for m in range(n + 1, 10)), default=None) for n in range(10)}
     assert {r.seq: r.low for r in found.collect()} == later
     assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+
+
+def shuffles_of_rows(df):
+    """Shuffles on the way of the rows themselves, without those of tables joined to them."""
+    plan, found = df._jdf.queryExecution().executedPlan().initialPlan(), 0
+    while not plan.children().isEmpty():
+        found += plan.nodeName() == "Exchange"
+        plan = plan.children().head()
+    return found
+
+
+def test_ranges_of_busy_keys_are_shared_and_change_no_result(spark):
+    df, _ = _rows(spark)
+    assert 1 in busy_keys(df, "k", 0.3) and len(busy_keys(df, "k", 0.3)) <= 4
+    cut = df.withColumn("part", range_of("o", F.lit(900), "k", [1]))
+    assert cut.where("k = 1").select("part").distinct().count() > 10
+    assert cut.where("k <> 1 and part is not null").isEmpty()
+    got = later_minimum(cut, ["k"], "o", "v", "low", part="part")
+    got = latest_before(got.withColumn("even", F.expr("if(v % 2 = 0, v, null)")), ["k"], "o", ["even"], part="part")
+    w = Window.partitionBy("k").orderBy("o")
+    expected = df.select(
+        "k", "o", F.min("v").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("low"),
+        F.last(F.expr("if(v % 2 = 0, v, null)"), True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before_even"),
+    )
+    assert got.select(*expected.columns).exceptAll(expected).isEmpty()
+    assert got.count() == df.count()
+    assert shuffles_of_rows(got) - shuffles_of_rows(cut) == 1
+
+
+def test_totals_leave_out_rows_of_the_same_place(spark):
+    rows = [("a", -5, 2), ("a", 1, 10), ("a", 1, 20), ("a", 900, 0), ("b", 1, 7), ("b", 3, -7), ("b", 4, 0)]
+    df = spark.createDataFrame([*rows, (None, 2, 1)], "k string, at long, v long")
+    got = totals_at(df, "k", "at", ["v"], F.lit(2)).where("k is not null")
+    expected = [(k, at, v, sum(w for j, b, w in rows if j == k and b < at)) for k, at, v in rows]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert shuffles_of_rows(got) == 1
