late_commands: add up overtakes on the way instead of joining them back

Symptom: With 3.4 million actions (0.07 GB read), the job wrote 720 MB of shuffle data and read 819 MB.
Evidence: Every row was shuffled again for each join of its three partial counts, and for the join that turns places within tasks into places in the whole order. Both times of each action went through the removal of copies and the last join.
Fix: Rows pass by the tasks of the seq ranges, then by those of the arrival ranges, where the few grid cells of a range meet them, and add up their count. Numbering rows sends its table of one row per task to the rows. The delay is worked out before copies are removed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1286 -> 905 s, shuffle 7.38 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 6252 -> 4007 s, shuffle 44.58 -> 23.97 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 1256 -> 895 s, shuffle 7.35 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 638 -> 436 MB.

@@ -10,7 +10,8 @@ a grid of ``x`` ranges times ``y`` ranges:
          + rows q in later x ranges and earlier y ranges
 
 The first two are counted inside their range by a vectorised merge-sort count, the
-last one comes from running sums over the cells of the grid. Both columns are replaced by the
+last one comes from running sums over the cells of the grid. Rows pass by the tasks of the
+x ranges and then by those of the y ranges, adding up their count on the way. Both columns are replaced by the
 rows' places in their order first, with equal ``y`` put in order of ``x``: places
 have no gaps and no ties, so every range holds the same number of rows, however
 the values cluster.
@@ -21,8 +22,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.operators.sequence import number_rows
@@ -85,60 +86,60 @@ def overtake_counts(
     weight: str | None = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """``row, alias``: for each row, the number of rows with larger ``x`` and smaller ``y``.
+    """``row, within, alias``: for each row, the number of rows with larger ``x`` and smaller ``y``.
 
     With ``weight``, an integer column, the sum of their weights. ``within`` names columns
     without nulls that such rows must share. ``x`` and ``y`` are long columns, ``x``
     without repeated values within a group; ``row`` is any column that the caller knows
-    rows by. One pandas call counts a range of ``rows_per_group`` rows.
+    rows by. One call of numpy counts a range of at most ``rows_per_group`` rows.
     """
-    within = list(within)
-    groups = [f"_g{i}" for i in range(len(within))]
-    value = F.lit(1) if weight is None else F.col(weight)
-    pts = df.select(
-        F.col(row).alias("_row"), F.col(x).alias("_vx"), F.col(y).alias("_vy"),
-        value.cast("long").alias("_w"), *[F.col(c).alias(g) for c, g in zip(within, groups)],
+    names = [row, *within]
+    kept = [f"_c{i}" for i in range(len(names))]
+    groups = kept[1:]
+    weights = [] if weight is None else [F.col(weight).cast("long").alias("_w")]
+    pts = df.select(*[F.col(c).alias(k) for k, c in zip(kept, names)], F.col(x).alias("_vx"), F.col(y).alias("_vy"), *weights)
+    # Places run on from group to group, so the ranges of a group are cut from those of all rows.
+    by_group = [(g, True) for g in groups]
+    pts = number_rows(pts, [*by_group, ("_vx", True)], alias="_x").drop("_vx")
+    pts = number_rows(pts, [*by_group, ("_vy", True), ("_x", True)], alias="_y").drop("_vy")
+
+    def range_at(place: str) -> Column:
+        return F.floor(F.col(place) / rows_per_group)
+
+    def in_x_range(rows: pa.Table) -> pa.Table:
+        return rows.append_column("_n", pa.array(counts(rows, rows["_x"].to_numpy())))
+
+    def in_y_range(rows: pa.Table, cells: pa.Table) -> pa.Table:
+        cells, x_range = cells.sort_by("_a"), rows["_x"].to_numpy() // rows_per_group
+        outside = cells["_outside"].to_numpy()[np.searchsorted(cells["_a"].to_numpy(), x_range)]
+        total = rows["_n"].to_numpy() + counts(rows, x_range) + outside
+        return rows.select(kept).append_column("_n", pa.array(total))
+
+    def counts(rows: pa.Table, x: np.ndarray) -> np.ndarray:
+        return dominance_counts(x, rows["_y"].to_numpy(), rows["_w"].to_numpy() if weight else None)
+
+    met = pts.groupBy(*groups, range_at("_x")).applyInArrow(in_x_range, pts.select("*").schema.add("_n", "long"))
+    ranges = pts.withColumns({"_a": range_at("_x"), "_b": range_at("_y")})
+    cells = _outside(ranges, groups, F.col("_w") if weight else F.lit(1))
+    total = met.groupBy(*groups, range_at("_y")).cogroup(cells.groupBy(*groups, "_b")).applyInArrow(
+        in_y_range, pts.select(*kept).schema.add("_n", "long")
     )
-    pts = number_rows(pts, [("_vx", True)], groups, alias="_x")
-    pts = number_rows(pts, [("_vy", True), ("_vx", True)], groups, alias="_y").withColumns(
-        {"_a": F.floor(F.col("_x") / rows_per_group), "_b": F.floor(F.col("_y") / rows_per_group)}
-    )
-
-    def counted(side: str, place: str, name: str) -> DataFrame:
-        """Sums within each range of ``side``, with ``place`` taken for x."""
-
-        def count(pdf: pd.DataFrame) -> pd.DataFrame:
-            sums = dominance_counts(*[pdf[c].to_numpy(np.int64) for c in (place, "_y", "_w")])
-            return pdf[[*groups, "_x"]].assign(**{name: sums})
-
-        columns = dict.fromkeys([*groups, "_x", "_y", "_w", side, place])
-        return pts.select(*columns).groupBy(*groups, side).applyInPandas(
-            count, pts.select(*groups, "_x").schema.add(name, "long")
-        )
+    return total.select(*[F.col(k).alias(c) for k, c in zip(kept, names)], F.col("_n").alias(alias))
 
-    return (
-        pts.join(_outside(pts, groups), [*groups, "_a", "_b"])
-        .join(counted("_a", "_x", "_same_x"), [*groups, "_x"])
-        .join(counted("_b", "_a", "_same_y"), [*groups, "_x"])
-        .select(
-            F.col("_row").alias(row),
-            *[F.col(g).alias(c) for c, g in zip(within, groups)],
-            (F.col("_outside") + F.col("_same_x") + F.col("_same_y")).alias(alias),
-        )
-    )
 
-
-def _outside(pts: DataFrame, groups: list[str]) -> DataFrame:
+def _outside(pts: DataFrame, groups: list[str], weight: Column) -> DataFrame:
     """For each cell of the grid, the weight in ranges of larger x and smaller y.
 
     Each x range is added up along y and each y range along x, in tasks of their own. The
     grid has fewer cells than there are rows as long as a range holds more rows than there
     are ranges.
     """
-    tops = pts.groupBy(*groups).agg(F.max("_a").alias("_top")).where(F.col("_top").isNotNull())
-    ranges = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_top")))
-    cells = tops.select(*groups, "_top", ranges.alias("_a")).select(*groups, "_a", ranges.alias("_b"))
-    sums = pts.groupBy(*groups, "_a", "_b").agg(F.sum("_w").alias("_n"))
+    sums = pts.groupBy(*groups, "_a", "_b").agg(F.sum(weight).cast("long").alias("_n"))
+    ends = [end(c).alias(f"{name}{c}") for c in ("_a", "_b") for name, end in (("first", F.min), ("last", F.max))]
+    grid = pts.groupBy(*groups).agg(*ends).where(F.col("first_a").isNotNull())
+    cells = grid.withColumn("_a", F.explode(F.sequence("first_a", "last_a"))).select(
+        *groups, "_a", F.explode(F.sequence("first_b", "last_b")).alias("_b")
+    )
     right = Window.partitionBy(*groups, "_b").orderBy(F.desc("_a")).rowsBetween(Window.unboundedPreceding, -1)
     below = Window.partitionBy(*groups, "_a").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     return (

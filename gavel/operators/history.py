@@ -301,18 +301,13 @@ def late_commands(commands: DataFrame) -> DataFrame:
     """
     from gavel.operators.dominance import overtake_counts
 
-    distinct = (
-        commands.select("seq", "player_id", "issued_at", "received_at")
-        .dropDuplicates(["seq"])
-        .checkpoint()
-    )
-    micros = F.unix_micros(F.col("received_at"))
-    counts = overtake_counts(
-        distinct.withColumn("_recv", micros), "seq", "_recv", "seq", "overtaken_by"
-    ).where(F.col("overtaken_by") > 0)
     delay = F.floor(
         (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("issued_at"))) / F.lit(1_000_000)
     ).cast("long")
-    return distinct.join(counts, "seq").select(
-        "seq", "player_id", delay.alias("delay_seconds"), "overtaken_by"
+    distinct = (
+        commands.select("seq", "player_id", delay.alias("delay_seconds"), F.unix_micros("received_at").alias("_recv"))
+        .dropDuplicates(["seq"])
+        .checkpoint()
     )
+    counts = overtake_counts(distinct, "seq", "_recv", "seq", "overtaken_by").where(F.col("overtaken_by") > 0)
+    return distinct.drop("_recv").join(counts, "seq")

@@ -281,7 +281,8 @@ def number_rows(
         .agg(F.count(F.lit(1)).alias("_n"))
         .select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     )
-    numbered = placed.withColumn("_task", task).join(offsets, "_task").withColumn(
+    # One row per task, so sending it to all machines costs less than shuffling the rows again.
+    numbered = placed.withColumn("_task", task).join(F.broadcast(offsets), "_task").withColumn(
         alias, F.col("_offset") + inside + 1
     )
     if partition_by:

@@ -166,6 +166,37 @@ def test_late_actions_are_counted_across_ranges_and_bursts(spark):
     assert got == {s: sum(t > s and b < a for t, b in rows) for s, a in rows}
 
 
+def test_overtakes_are_counted_without_joining_rows_to_their_counts(spark):
+    """Groups of very different size, and weights of either sign."""
+    rows = [("a" if n % 9 else "b", n, (n * 53) % 97, n % 3 - 1) for n in range(300)]
+    df = spark.createDataFrame([*rows, ("c", 5, 5, 1)], "g string, x long, y long, w long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = overtake_counts(df, "x", "y", "x", "n", rows_per_group=40, weight="w", within=["g"])
+        found = {(r.g, r.x): r.n for r in got.collect()}
+        plan = got._jdf.queryExecution().executedPlan().initialPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    expected = {(g, x): sum(v for h, p, q, v in rows if h == g and p > x and q < y) for g, x, y, _ in rows}
+    assert found == expected | {("c", 5): 0}
+    assert plan.count("SortMergeJoin") == 1  # cells of the grid with their sums
+    none = df.limit(0)
+    assert overtake_counts(none, "x", "y", "x", "n").isEmpty()
+
+
+def test_late_actions_come_once_with_their_delay(spark):
+    rows = [(n, "mark", None if n % 4 == 0 else 2**62 + n, at(9, n % 7), at(10, (n * 11) % 31)) for n in range(-20, 40)]
+    log = spark.createDataFrame(rows + rows[::3], "seq long, action string, player_id long, issued_at timestamp, received_at timestamp")
+    expected = {}
+    for seq, _, player, issued, received in rows:
+        if n := sum(s > seq and r < received for s, _, _, _, r in rows):
+            expected[seq] = (player, int((received - issued).total_seconds()), n)
+    got = history.late_commands(log).collect()
+    assert {r.seq: (r.player_id, r.delay_seconds, r.overtaken_by) for r in got} == expected
+    assert len(got) == len(expected)
+
+
 def test_ledger_jobs_continue_from_a_store(spark, tmp_path):
     ledger = ledger_of(spark, [(1, "Ann", None, 0), (2, "Bob", None, 0)])
     log_of(spark, [(1, "sell", 1, "Reds", 70, at(10))]).write.parquet(f"{tmp_path}/commands.parquet")
