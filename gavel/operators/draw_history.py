draw_fairness: look up a player's last state in one shuffle

Symptom: On 0.02 GB of log and players, the job wrote 284 MB of shuffle data and read 324 MB.
Evidence: The lookup of each player's state before an action shuffled all actions again for totals of ranges that most players do not need. Actions that change no pool were joined to the players as well. The rest came from counting the smaller members of each pool.
Fix: Only players with more than a thousandth of the actions are cut into ranges. Actions that move nobody between pools are dropped before the join with the players.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 880 s, shuffle 2.77 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.64 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 295 -> 348 MB; at 6 GB of input CPU 3470 -> 2946 s, shuffle 17.91 -> 7.44 GB, spill 0.08 -> 0.08 GB, read 3.52 -> 3.82 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 1041 -> 1041 MB; with hot keys, at 1 GB of input CPU 982 -> 748 s, shuffle 2.77 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.64 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 537 -> 348 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gavel.functions.commands import MARK, SELL, UNDO, normalized_action, used_commands
 from gavel.operators.dominance import overtake_counts
 from gavel.operators.running import running_total
-from gavel.operators.sequence import latest_before, number_rows, order_stats
+from gavel.operators.sequence import busy_keys, latest_before, number_rows, order_stats, range_of
 from gavel.schemas import DRAW_TIERS
 from gavel.sources.store import work_dir
 
@@ -44,10 +44,9 @@ def _follow(log: DataFrame, ledger: DataFrame, tiers: Sequence[str]) -> tuple[Da
         "kind",
         F.when(kind == SELL, True).when(kind == UNDO, False).alias("sold"),
         F.when(kind == MARK, F.lower("status")).when(kind == UNDO, "regular").alias("mark"),
+        range_of("seq", width, "player_id", busy_keys(actions, "player_id")).alias("part"),
     )
-    state = latest_before(marked, ["player_id"], "seq", ["sold", "mark"], width).join(
-        ledger.select("player_id"), "player_id"
-    )
+    state = latest_before(marked, ["player_id"], "seq", ["sold", "mark"], part="part")
     was_sold = F.coalesce("before_sold", F.lit(False))
     was = F.coalesce("before_mark", F.lit("regular"))
 
@@ -60,8 +59,9 @@ def _follow(log: DataFrame, ledger: DataFrame, tiers: Sequence[str]) -> tuple[Da
         "kind",
         in_tier(was_sold, was).alias("old"),
         in_tier(F.coalesce("sold", was_sold), F.coalesce("mark", was)).alias("new"),
-    ).checkpoint()
-    steps = moves.where((kind != "draw") & ~F.col("old").eqNullSafe(F.col("new"))).select(
+    ).where((kind == "draw") | ~F.col("old").eqNullSafe(F.col("new")))
+    moves = moves.join(ledger.select("player_id"), "player_id").checkpoint()
+    steps = moves.where(kind != "draw").select(
         "seq", "player_id", F.explode(F.array(
             F.struct(F.col("old").alias("tier"), F.lit(-1).alias("change")),
             F.struct(F.col("new").alias("tier"), F.lit(1).alias("change")),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavel.operators import draw
-from gavel.operators.draw_history import draw_fairness, draw_history, draw_ranks
+from gavel.operators.draw_history import _follow, draw_fairness, draw_history, draw_ranks
 from gavel.schemas import COMMANDS_SCHEMA
 from tests.conftest import data_root
 
@@ -118,3 +118,15 @@ def test_random_draws_are_fair_and_the_smallest_id_is_not(spark, pick, fair):
     result = {r.tenth: r.fair for r in draw_fairness(log, players).collect()}
     assert result[1] == fair and len(result) == 10
     assert all(result.values()) == fair
+
+
+def test_only_draws_and_moves_between_pools_are_kept(spark):
+    """A log made up for this test: marks that change nothing, an unknown player and a draw of nobody."""
+    actions = [("mark", 1, "regular")] * 30 + [("mark", 1, "prime"), ("mark", 9, "prime"), ("draw", 1, None), ("draw", None, None)]
+    log = spark.createDataFrame([(n, a, i, None, None, s, None, None) for n, (a, i, s) in enumerate(actions)], COMMANDS_SCHEMA)
+    players = spark.range(1, 4).withColumnRenamed("id", "player_id")
+    draws, steps = _follow(log, players, ["prime", "regular"])
+    assert sorted(map(tuple, steps.collect())) == [(30, 1, "prime", 1), (30, 1, "regular", -1)]
+    assert [tuple(r) for r in draws.orderBy("seq").collect()] == [(1, 32, 1, "prime", 1, True), (2, 33, None, "prime", 1, False)]
+    kept = steps._jdf.queryExecution().analyzed().collectLeaves().head().rdd().count()
+    assert kept == 2  # one move and one draw of a known player
